@@ -1,9 +1,10 @@
 """Dashboard figures: counts, distinct authors, quantiles and heavy posters.
 
-These answer with bounded error where a sketch is cheaper than an exact
-answer (distinct authors per month with HyperLogLog++, quantiles with
-Spark's Greenwald-Khanna summary), and exactly where the exact answer
-costs no more than a sketch.
+Quantiles use Spark's Greenwald-Khanna summary, whose rank error is
+bounded deterministically by its accuracy setting. Counts are exact: the
+exact answer here costs one more map-side-combined aggregation level, and
+sketches such as HyperLogLog++ only bound their error with high
+probability, which small groups break.
 """
 
 from __future__ import annotations
@@ -34,15 +35,20 @@ def inactive_count(local_ids: DataFrame, notices: DataFrame, cutoff: Column) ->
         F.count_if(F.col("ever").isNull()).cast("double").alias("never_active_estimate"))
 
 
-def monthly_active_authors(notices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct authors per calendar month of ``created``, estimated with HyperLogLog++.
+def monthly_active_authors(notices: DataFrame) -> DataFrame:
+    """Distinct authors per calendar month of ``created``, counted exactly.
 
-    Each task keeps one fixed-size sketch per month and the sketches are
-    merged after the shuffle, so memory does not grow with the authors.
+    A HyperLogLog++ sketch (``approx_count_distinct``) misses by one author
+    in months with only a handful, which is far outside a relative bound,
+    so the count is exact: notices are first reduced to distinct
+    (month, author) pairs, combined on each task before the shuffle, and
+    the pairs are then counted per month. The shuffle carries at most one
+    row per author and month per task, not one per notice.
     """
-    return (notices.where(F.col("created").isNotNull())
-                   .groupBy(F.trunc("created", "month").alias("month"))
-                   .agg(F.approx_count_distinct("profile_id", rsd).cast("double").alias("active_profiles")))
+    pairs = (notices.where(F.col("created").isNotNull())
+                    .select(F.trunc("created", "month").alias("month"), "profile_id")
+                    .distinct())
+    return pairs.groupBy("month").agg(F.count(F.lit(1)).cast("double").alias("active_profiles"))
 
 
 def activity_deciles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:

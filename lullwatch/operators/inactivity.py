@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from lullwatch.functions.columns import as_date, email_domain, has_email, inactivity_cutoff, ntz
 
 
-def is_inactive(cutoff: Column, latest: Column = F.col("latest_activity")) -> Column:
+def is_inactive(cutoff: Column, latest: Column | str = "latest_activity") -> Column:
     """Latest activity strictly before ``cutoff``, or none at all."""
+    latest = F.col(latest) if isinstance(latest, str) else latest
     return latest.isNull() | (latest < cutoff)
 
 
@@ -88,7 +89,7 @@ def never_active_by_signup_year(base: DataFrame) -> DataFrame:
                 .where(F.col("accounts") > 0))
 
 
-def months_inactive(as_of, latest: Column = F.col("latest_activity")) -> Column:
+def months_inactive(as_of, latest: Column | str = "latest_activity") -> Column:
     """The largest period ``m`` (in months) for which ``latest`` is before the cutoff.
 
     ``latest < add_months(as_of, -m)`` holds for every ``m`` up to this
@@ -97,6 +98,7 @@ def months_inactive(as_of, latest: Column = F.col("latest_activity")) -> Column:
     comparison, which handles the day clamping at month ends exactly. NULL
     for accounts that never posted (inactive for every period).
     """
+    latest = F.col(latest) if isinstance(latest, str) else latest
     day = F.lit(as_date(as_of))
     guess = ((F.year(day) - F.year(latest)) * 12 + F.month(day) - F.month(latest)).cast("int")
     at_guess = F.add_months(day, -guess).cast("timestamp_ntz")

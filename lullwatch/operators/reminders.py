@@ -91,7 +91,7 @@ def accepted(statused: DataFrame) -> DataFrame:
 
 
 def template_language(resolved: DataFrame, templates: DataFrame,
-                      language: Column = F.col("recipient_language"),
+                      language: Column | str = "recipient_language",
                       default: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Add ``language``: the recipient's language if a template has it exactly, else the default.
 
@@ -99,6 +99,7 @@ def template_language(resolved: DataFrame, templates: DataFrame,
     ``sources.tables.bounded_broadcast``); it is joined by hash on every
     task without shuffling the requests.
     """
+    language = F.col(language) if isinstance(language, str) else language
     known = templates.select(F.col("language").alias("_known"))
     return (resolved.join(known, language == F.col("_known"), "left")
                     .withColumn("language", F.coalesce(F.col("_known"), F.lit(default)))
@@ -106,13 +107,15 @@ def template_language(resolved: DataFrame, templates: DataFrame,
 
 
 def compose(resolved: DataFrame, templates: DataFrame, base_url: str, domain: str,
-            recipient_nickname: Column = F.col("target_nickname")) -> DataFrame:
+            recipient_nickname: Column | str = "target_nickname") -> DataFrame:
     """Render subject, body and headers for requests that carry a template ``language``.
 
     Subject: the template with the sender's nickname. Body: the template
     with the sender's best name, the sender's nickname and the recipient's
     timeline link, then the footer (nothing when NULL).
     """
+    if isinstance(recipient_nickname, str):
+        recipient_nickname = F.col(recipient_nickname)
     link = account_link(base_url, recipient_nickname, "/all")
     with_template = resolved.join(templates, "language", "left")
     return with_template.select(

@@ -131,7 +131,7 @@ def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, as_of=setti
     with_sender = reminders.resolve_senders(recipients, accounts, profiles)
     templates = templates_for_join(spark, tables_dir, default_language)
     localized = reminders.template_language(with_sender, templates, default=default_language)
-    return (reminders.compose(localized, templates, base_url, settings.DOMAIN, F.col("nickname"))
+    return (reminders.compose(localized, templates, base_url, settings.DOMAIN, "nickname")
             .select("recipient_id", F.col("recipient_email").alias("email"), "language", "subject", "body"))
 
 
