@@ -124,14 +124,19 @@ def fold_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s.strip()).lower()
 
 
-def fold_batch(s: pd.Series) -> pd.Series:
-    """``fold_text`` over one Arrow batch of strings."""
-    return s.map(fold_text, na_action="ignore")
+def fold_nickname(col: Column) -> Column:
+    """``fold_text`` as an Arrow-batched pandas UDF over ``col``.
 
+    The batch function is defined here and uses only the standard library,
+    so Spark ships it to the Python workers by value: executors need no
+    copy of this package. The return type is a DataType object because
+    parsing a type string needs a Spark session.
+    """
+    def fold_batch(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return s.map(lambda v: ud.normalize("NFKC", v.strip()).lower(), na_action="ignore")
 
-# The return type is a DataType object, not a DDL string: parsing a string
-# needs a Spark session, which Python workers importing this module lack.
-fold_nickname = F.pandas_udf(fold_batch, T.StringType())
+    return F.pandas_udf(fold_batch, T.StringType())(col)
 
 
 def plain_nickname(col: Column) -> Column:
