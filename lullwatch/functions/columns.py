@@ -96,6 +96,23 @@ def account_link(base_url: str, nickname: Column, suffix: str = "/all") -> Colum
     return F.concat(F.lit(base_url.rstrip("/")), F.lit("/"), nickname, F.lit(suffix))
 
 
+def account_url(base_url: str, nickname: Column, suffix: str = "") -> Column:
+    """An account's page: ``base_url/nickname`` plus ``suffix`` (``/all`` is the timeline)."""
+    return account_link(base_url, nickname, suffix)
+
+
+def reminder_subject(template: Column, sender_nickname: Column) -> Column:
+    """Subject of a reminder: the template filled with the sender's nickname."""
+    return render(template, sender_nickname)
+
+
+def reminder_body(template: Column, sender_name: Column, sender_nickname: Column,
+                  url: Column, footer: Column) -> Column:
+    """Body of a reminder: the template filled with the sender's name and nickname and the
+    recipient's link, then the footer (nothing when NULL)."""
+    return F.concat(render(template, sender_name, sender_nickname, url), F.coalesce(footer, F.lit("")))
+
+
 def render(template: Column, *args: Column) -> Column:
     """Fill ``%1$s``-style positional placeholders; ``%%`` is a literal ``%``."""
     return F.printf(template, *[F.coalesce(a, F.lit("")) for a in args])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import (
-    account_link, best_name, has_email, reminder_headers, render)
+    account_url, best_name, has_email, reminder_body, reminder_headers, reminder_subject)
 
 # Outcomes, in the order the guards are applied.
 STATUSES = ("unknown_sender", "unknown_recipient", "no_email", "self", "queued")
@@ -85,6 +85,11 @@ def request_status(requests: DataFrame, accounts: DataFrame,
         F.col("recipient_email"), F.col("sender_id")))
 
 
+def drop_self_requests(resolved: DataFrame) -> DataFrame:
+    """Requests whose sender and recipient are both known and differ."""
+    return resolved.where(F.col("sender_id") != F.col("recipient_id"))
+
+
 def accepted(statused: DataFrame) -> DataFrame:
     """Requests that passed every guard."""
     return statused.where(F.col("status") == "queued")
@@ -106,6 +111,13 @@ def template_language(resolved: DataFrame, templates: DataFrame,
                     .drop("_known"))
 
 
+def localize(resolved: DataFrame, templates: DataFrame,
+             default_language: str = DEFAULT_LANGUAGE) -> DataFrame:
+    """Attach one whole template row: the recipient's language, else the default."""
+    chosen = template_language(resolved, templates, default=default_language)
+    return chosen.join(templates, "language", "left")
+
+
 def compose(resolved: DataFrame, templates: DataFrame, base_url: str, domain: str,
             recipient_nickname: Column | str = "target_nickname") -> DataFrame:
     """Render subject, body and headers for requests that carry a template ``language``.
@@ -116,13 +128,13 @@ def compose(resolved: DataFrame, templates: DataFrame, base_url: str, domain: st
     """
     if isinstance(recipient_nickname, str):
         recipient_nickname = F.col(recipient_nickname)
-    link = account_link(base_url, recipient_nickname, "/all")
+    link = account_url(base_url, recipient_nickname, "/all")
     with_template = resolved.join(templates, "language", "left")
     return with_template.select(
         "*",
-        render(F.col("subject_template"), F.col("sender_nickname")).alias("subject"),
-        F.concat(render(F.col("body_template"), F.col("sender_name"), F.col("sender_nickname"), link),
-                 F.coalesce(F.col("footer"), F.lit(""))).alias("body"),
+        reminder_subject(F.col("subject_template"), F.col("sender_nickname")).alias("subject"),
+        reminder_body(F.col("body_template"), F.col("sender_name"), F.col("sender_nickname"), link,
+                      F.col("footer")).alias("body"),
         reminder_headers(recipient_nickname, F.col("sender_nickname"), domain).alias("headers"))
 
 

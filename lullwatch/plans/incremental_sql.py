@@ -15,10 +15,6 @@ REQUEST_STATUS_SET_SQL = STATUSED + """
 SELECT request_id, recipient_id, status FROM statused
 """
 
-ACCEPTED_REQUESTS_SQL = STATUSED + """
-SELECT request_id, sender_id, recipient_id FROM queued
-"""
-
 NIGHTLY_COUNTS_SQL = LOCAL_ACTIVITY + """
 SELECT 'report' AS output, count(*) AS row_count FROM inactive
 UNION ALL
@@ -31,6 +27,5 @@ SQL = {
     "inactivity_report_upsert": INACTIVE_SET_SQL,
     "inactivity_report_stream": INACTIVE_SET_SQL,
     "request_status_stream": REQUEST_STATUS_SET_SQL,
-    "reminder_outbox_incremental": ACCEPTED_REQUESTS_SQL,
     "nightly_dormancy_run": NIGHTLY_COUNTS_SQL,
 }

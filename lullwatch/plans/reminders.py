@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch import settings
-from lullwatch.functions.columns import inactivity_cutoff, inactivity_months
+from lullwatch.functions.columns import best_name, inactivity_cutoff, inactivity_months
 from lullwatch.operators import activity, audit, inactivity, reactivation, reminders
 from lullwatch.plans.report import inactive_local_accounts, local_activity
 from lullwatch.sources.sinks import committed, fresh_dir, has_batches, write_outbox
-from lullwatch.sources.tables import assert_unique, bounded_broadcast, check_templates, load
+from lullwatch.sources.tables import DuplicateKey, assert_unique, bounded_broadcast, check_templates, load
 
 # Upper bound on template rows for the broadcast join; a larger table is shuffled.
 MAX_TEMPLATE_ROWS = 10_000
@@ -119,18 +119,24 @@ def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, as_of=setti
     """One reminder from ``sender_id`` to every reachable inactive local account but the sender."""
     inactive = inactive_local_accounts(spark, tables_dir, as_of, months, ("id", "nickname"),
                                        ("email", "language"))
+    # The sender is one account (ids are unique): read its nickname and best
+    # name once and attach them as literals rather than joining every
+    # recipient to a single row.
+    sender = (load(spark, tables_dir, "accounts", ["id", "nickname"]).where(F.col("id") == F.lit(sender_id))
+              .join(load(spark, tables_dir, "profiles", ["id", "display_name"]), "id", "left")
+              .select("nickname", best_name(F.col("display_name"), F.col("nickname")).alias("name"))
+              .limit(2).collect())
+    if len(sender) > 1:
+        raise DuplicateKey(f"accounts.id repeats, e.g. {sender_id!r}")
+    nickname, name = (sender[0]["nickname"], sender[0]["name"]) if sender else (None, None)
     recipients = (inactivity.reachable_accounts(inactive).where(F.col("id") != F.lit(sender_id))
                   .select(F.col("id").alias("recipient_id"), "nickname",
                           F.col("email").alias("recipient_email"),
                           F.col("language").alias("recipient_language"),
-                          F.lit(sender_id).cast("bigint").alias("sender_id")))
-    # Only the one sender's rows: every recipient then joins against at most one row.
-    sender = F.col("id") == F.lit(sender_id)
-    accounts = load(spark, tables_dir, "accounts", ["id", "nickname"]).where(sender)
-    profiles = load(spark, tables_dir, "profiles", ["id", "display_name"]).where(sender)
-    with_sender = reminders.resolve_senders(recipients, accounts, profiles)
+                          F.lit(nickname).cast("string").alias("sender_nickname"),
+                          F.lit(name).cast("string").alias("sender_name")))
     templates = templates_for_join(spark, tables_dir, default_language)
-    localized = reminders.template_language(with_sender, templates, default=default_language)
+    localized = reminders.template_language(recipients, templates, default=default_language)
     return (reminders.compose(localized, templates, base_url, settings.DOMAIN, "nickname")
             .select("recipient_id", F.col("recipient_email").alias("email"), "language", "subject", "body"))
 

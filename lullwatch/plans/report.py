@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch import settings
-from lullwatch.functions.columns import activity_label, has_email, inactivity_months
+from lullwatch.functions.columns import activity_label, inactivity_months
 from lullwatch.operators import activity, inactivity, ranking
+from lullwatch.operators.report import account_actions
 from lullwatch.sources.sinks import fresh_dir, write_report
 from lullwatch.sources.tables import assert_keys, load
 
@@ -91,11 +92,10 @@ def report_rows(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
     """The report's rows without positions: profile, activity, contact and action columns."""
     inactive = inactive_local_accounts(spark, tables_dir, as_of, months,
                                        ("id", "nickname", "display_name"), ("email", "language"))
-    return inactive.select(
+    labeled = inactive.withColumn("activity_label", activity_label(F.col("latest_activity")))
+    return account_actions(labeled, can_delete).select(
         "id", "nickname", "display_name", "latest_activity", "email", "language",
-        activity_label(F.col("latest_activity")).alias("activity_label"),
-        F.when(has_email(F.col("email")), F.lit("remind")).otherwise(F.lit("no_email")).alias("contact_action"),
-        F.lit(bool(can_delete)).alias("can_delete"))
+        "activity_label", "contact_action", "can_delete")
 
 
 def inactivity_report(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,

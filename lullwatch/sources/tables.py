@@ -86,6 +86,11 @@ def scan_notices(spark, source, columns=None) -> DataFrame:
     return read_table(spark, source, schemas.NOTICES, columns)
 
 
+def scan_activity(spark, source, columns=("profile_id", "created")) -> DataFrame:
+    """Author and time of each post: the two notice columns the inactivity report reads."""
+    return read_table(spark, source, schemas.NOTICES, list(columns))
+
+
 def scan_requests(spark, source, columns=None) -> DataFrame:
     """Reminder requests, one row per click (possibly delivered twice)."""
     return read_table(spark, source, schemas.REMINDER_REQUESTS, columns)

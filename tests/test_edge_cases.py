@@ -134,3 +134,28 @@ def test_schema_mismatch_is_rejected(spark, scratch):
         .write.parquet(f"{scratch}/notices.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{scratch}/notices.parquet", schemas.NOTICES)
+
+
+def test_dataframe_pipeline(spark, edge_dir):
+    from lullwatch.operators import report as pipeline
+    from lullwatch.sources.tables import scan_accounts, scan_activity, scan_profiles
+    profiles = scan_profiles(spark, f"{edge_dir}/profiles.parquet")
+    accounts = scan_accounts(spark, f"{edge_dir}/accounts.parquet")
+    notices = scan_activity(spark, f"{edge_dir}/notices.parquet")
+    full = pipeline.inactivity_report(profiles, accounts, notices, months=3, as_of=AS_OF, can_delete=True)
+    assert ids(full) == [4, 5, 6, 7, 2]
+    assert {r["can_delete"] for r in full.collect()} == {True}
+    page = pipeline.inactivity_report(profiles, accounts, notices, months=3, as_of=AS_OF, page=2, size=2)
+    assert ids(page) == [6, 7]
+
+
+def test_self_requests_and_localize(spark, edge_dir):
+    from lullwatch.operators import reminders as ops
+    accounts = load(spark, edge_dir, "accounts")
+    statused = ops.request_status(load(spark, edge_dir, "reminder_requests"), accounts,
+                                  load(spark, edge_dir, "profiles"))
+    kept = {r["request_id"] for r in ops.drop_self_requests(statused).collect()}
+    assert 3 not in kept and 6 not in kept and 9 not in kept and {1, 2, 4, 5, 10, 11} <= kept
+    localized = ops.localize(ops.accepted(statused), load(spark, edge_dir, "mail_templates"))
+    langs = {r["request_id"]: (r["language"], r["footer"]) for r in localized.collect()}
+    assert langs[1] == ("de", None) and langs[11] == ("en", " (automated message)")
