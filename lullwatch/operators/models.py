@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import ntz
+from lullwatch.sources.sinks import checkpoint
 
 DAY = 86_400
 
@@ -120,7 +121,8 @@ def dormancy_risk(local_accounts: DataFrame, notices: DataFrame, as_of: dt.date,
     t0 = dt.datetime.combine(_months_before(as_of, months), dt.time())
     back = dt.datetime.combine(_months_before(t0.date(), months), dt.time())
     feats = activity_features(notices, {"then": t0, "now": now})
-    base = local_accounts.join(feats.withColumnRenamed("profile_id", "id"), "id", "left")
+    # Fitting, evaluation and scoring each pass over the features: store them once.
+    base = checkpoint(local_accounts.join(feats.withColumnRenamed("profile_id", "id"), "id", "left"))
 
     train = base.where(F.col("then_last") >= ntz(back)).select(
         "id", *feature_columns(base, "then", t0, F.col("created")),
@@ -211,6 +213,8 @@ def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetim
     ``held_out`` marking the evaluation period) and the held-out area under
     the ROC curve.
     """
+    # Fitting, evaluation and scoring each pass over the examples: store them once.
+    examples = checkpoint(examples)
     train = examples.where(F.col("requested_at") < ntz(split))
     test = examples.where((F.col("requested_at") >= ntz(split)) & (F.col("requested_at") < ntz(until)))
     model = logistic_pipeline(RESPONSE_FEATURES).fit(train)

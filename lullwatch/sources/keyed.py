@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lullwatch.sources.sinks import checkpoint, committed, replace_partitions
+from lullwatch.sources.sinks import checkpoint, committed, count_matching, replace_partitions
 
 BUCKET = "_bucket"
 
@@ -30,12 +30,25 @@ class KeyedTable:
     """Table at ``path`` with unique non-NULL ``key`` and the columns of ``schema``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str,
-                 schema: T.StructType, buckets: int = 64):
+                 schema: T.StructType, buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.schema = schema
-        self.buckets = buckets
+        self._buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        """Bucket count: fixed when the table is created, then read from its folders.
+
+        A new table gets one bucket per shuffle partition unless told
+        otherwise; every bucket keeps its folder (see the marker rows), so
+        an existing table's count is the number of bucket folders.
+        """
+        if self._buckets is None:
+            found = count_matching(self.spark, f"{self.path}/{BUCKET}=*")
+            self._buckets = found or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
 
     def bucket_of(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")

@@ -71,13 +71,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def has_batches(spark: SparkSession, out_dir: str) -> bool:
-    """Whether ``out_dir`` holds at least one ``batch=<id>`` folder."""
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """Number of paths matching the glob ``pattern`` (a listing, no data read)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/batch=*"))
-    return found is not None and len(found) > 0
+    found = fs.globStatus(path)
+    return 0 if found is None else len(found)
+
+
+def has_batches(spark: SparkSession, out_dir: str) -> bool:
+    """Whether ``out_dir`` holds at least one ``batch=<id>`` folder."""
+    return count_matching(spark, f"{out_dir}/batch=*") > 0
 
 
 def committed(spark: SparkSession, path: str) -> bool:
