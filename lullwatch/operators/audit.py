@@ -30,11 +30,16 @@ def duplicate_notices(notices: DataFrame) -> DataFrame:
 
 
 def orphan_notices(notices: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per author id without a profile row: distinct notices and latest ``created``."""
-    orphans = notices.join(profiles.select(F.col("id").alias("profile_id")), "profile_id", "left_anti")
-    return orphans.groupBy("profile_id").agg(
+    """Per author id without a profile row: distinct notices and latest ``created``.
+
+    Notices are summarized per author first (combined on each task), so the
+    anti-join with the profiles sees one row per author, not a prolific
+    author's every notice.
+    """
+    per_author = notices.groupBy("profile_id").agg(
         F.count_distinct("notice_id").alias("notices"),
         F.max("created").alias("latest_created"))
+    return per_author.join(profiles.select(F.col("id").alias("profile_id")), "profile_id", "left_anti")
 
 
 def future_dated_notices(notices: DataFrame, now) -> DataFrame:
