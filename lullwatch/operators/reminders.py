@@ -8,9 +8,10 @@ it twice, so composing and delivering are separate steps.
 
 Hot keys (one moderator sending many requests, one popular target) sit on
 the request side of each join, against a unique key on the account side.
-Spark's adaptive execution splits such skewed partitions of the request
-side and repeats the matching account rows, so no task receives a whole
-hot key; the account side is never multiplied.
+The lookups serve such keys from a broadcast of their few account rows
+(``operators.joins``), so no task receives a whole hot key through a
+shuffle; the other keys are joined normally, where adaptive execution
+can still split any remaining skewed partition.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import (
     account_url, best_name, has_email, reminder_body, reminder_headers, reminder_subject)
+from lullwatch.operators.joins import skew_aware_lookup
 
 # Outcomes, in the order the guards are applied.
 STATUSES = ("unknown_sender", "unknown_recipient", "no_email", "self", "queued")
@@ -41,7 +43,7 @@ def resolve_recipients(requests: DataFrame, accounts: DataFrame,
         F.col("nickname").alias("target_nickname"),
         F.col("id").alias("recipient_id"),
         *[F.col(c).alias(f"recipient_{c}") for c in columns])
-    return requests.join(recipients, "target_nickname", "left")
+    return skew_aware_lookup(requests, recipients, "target_nickname")
 
 
 def resolve_senders(requests: DataFrame, accounts: DataFrame,
@@ -57,7 +59,7 @@ def resolve_senders(requests: DataFrame, accounts: DataFrame,
                                 "sender_id", "left")
                           .select("sender_id", "sender_nickname",
                                   best_name(F.col("display_name"), F.col("sender_nickname")).alias("sender_name")))
-    return requests.join(senders, "sender_id", "left")
+    return skew_aware_lookup(requests, senders, "sender_id")
 
 
 def status(sender_known: Column, recipient_id: Column, recipient_email: Column,

@@ -31,7 +31,12 @@ def start_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str, transfor
                   trigger: dict | None = None) -> StreamingQuery:
     """Write ``transform(micro_batch)`` to ``out_dir/batch=<id>`` for each micro-batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        # The lookups run a few actions on the micro-batch; compute it once.
+        batch.persist()
+        try:
+            transform(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return (stream.writeStream.outputMode("append")
             .foreachBatch(publish)
