@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import (
     account_url, best_name, has_email, reminder_body, reminder_headers, reminder_subject)
-from lullwatch.operators.joins import skew_aware_lookup
+from lullwatch.operators.joins import hot_key_sets, skew_aware_lookup
 
 # Outcomes, in the order the guards are applied.
 STATUSES = ("unknown_sender", "unknown_recipient", "no_email", "self", "queued")
@@ -34,24 +34,27 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def resolve_recipients(requests: DataFrame, accounts: DataFrame,
-                       columns: tuple[str, ...] = ("email", "language")) -> DataFrame:
+                       columns: tuple[str, ...] = ("email", "language"),
+                       hot: list | None = None) -> DataFrame:
     """Add ``recipient_id`` (and ``recipient_<column>``) by exact nickname match.
 
     Case, spaces and Unicode form all matter; a NULL target matches nothing.
+    ``hot`` lists the hot target nicknames when the caller already has them.
     """
     recipients = accounts.select(
         F.col("nickname").alias("target_nickname"),
         F.col("id").alias("recipient_id"),
         *[F.col(c).alias(f"recipient_{c}") for c in columns])
-    return skew_aware_lookup(requests, recipients, "target_nickname")
+    return skew_aware_lookup(requests, recipients, "target_nickname", hot=hot)
 
 
 def resolve_senders(requests: DataFrame, accounts: DataFrame,
-                    profiles: DataFrame | None = None) -> DataFrame:
+                    profiles: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Add ``sender_nickname`` (NULL for an unknown sender) and, given profiles, ``sender_name``.
 
     The best name is the profile's display name unless NULL or empty, else
     the nickname; a sender without a profile row uses the nickname.
+    ``hot`` lists the hot sender ids when the caller already has them.
     """
     senders = accounts.select(F.col("id").alias("sender_id"), F.col("nickname").alias("sender_nickname"))
     if profiles is not None:
@@ -59,7 +62,7 @@ def resolve_senders(requests: DataFrame, accounts: DataFrame,
                                 "sender_id", "left")
                           .select("sender_id", "sender_nickname",
                                   best_name(F.col("display_name"), F.col("sender_nickname")).alias("sender_name")))
-    return skew_aware_lookup(requests, senders, "sender_id")
+    return skew_aware_lookup(requests, senders, "sender_id", hot=hot)
 
 
 def status(sender_known: Column, recipient_id: Column, recipient_email: Column,
@@ -78,10 +81,16 @@ def status(sender_known: Column, recipient_id: Column, recipient_email: Column,
 
 def request_status(requests: DataFrame, accounts: DataFrame,
                    profiles: DataFrame | None = None) -> DataFrame:
-    """De-duplicated requests, resolved, each with one ``status``."""
+    """De-duplicated requests, resolved, each with one ``status``.
+
+    The hot senders and targets are found together in one pass over the
+    requests before either lookup.
+    """
+    unique_requests = dedupe_requests(requests)
+    hot = hot_key_sets(unique_requests, ["sender_id", "target_nickname"])
     resolved = resolve_recipients(
-        resolve_senders(dedupe_requests(requests), accounts, profiles),
-        accounts.select("id", "nickname", "email", "language"))
+        resolve_senders(unique_requests, accounts, profiles, hot=hot["sender_id"]),
+        accounts.select("id", "nickname", "email", "language"), hot=hot["target_nickname"])
     return resolved.withColumn("status", status(
         F.col("sender_nickname").isNotNull(), F.col("recipient_id"),
         F.col("recipient_email"), F.col("sender_id")))

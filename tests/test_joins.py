@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lullwatch.operators.joins import hot_keys, skew_aware_lookup
+from lullwatch.operators.joins import hot_key_sets, hot_keys, skew_aware_lookup
 
 
 def test_hot_keys_are_split_without_changing_rows(spark):
@@ -24,3 +24,19 @@ def test_no_hot_keys_is_a_plain_join(spark):
     unique = spark.createDataFrame([(k, "x") for k in range(50)], "sender_id bigint, nickname string")
     assert hot_keys(facts, "sender_id", partitions=8) == []
     assert skew_aware_lookup(facts, unique, "sender_id", partitions=8).count() == 100
+
+
+def test_hot_keys_of_two_columns_in_one_pass(spark):
+    # Made-up requests: sender 1 sends half, nickname "bot" is the target of a
+    # third, some targets are NULL (a NULL is never reported as hot).
+    rows = [(i, 1 if i % 2 == 0 else i, "bot" if i % 3 == 0 else (None if i % 5 == 0 else f"u{i}"))
+            for i in range(600)]
+    facts = spark.createDataFrame(rows, "request_id bigint, sender_id bigint, target_nickname string")
+    got = hot_key_sets(facts, ["sender_id", "target_nickname"], partitions=8)
+    assert got == {"sender_id": [1], "target_nickname": ["bot"]}
+    assert got["sender_id"] == hot_keys(facts, "sender_id", partitions=8)
+
+
+def test_hot_keys_of_an_empty_table(spark):
+    facts = spark.createDataFrame([], "sender_id bigint, target_nickname string")
+    assert hot_key_sets(facts, ["sender_id", "target_nickname"]) == {"sender_id": [], "target_nickname": []}
