@@ -10,7 +10,7 @@ from lullwatch.functions.columns import best_name, inactivity_cutoff, inactivity
 from lullwatch.operators import activity, audit, inactivity, reactivation, reminders
 from lullwatch.plans.report import inactive_local_accounts, local_activity
 from lullwatch.sources.sinks import committed, fresh_dir, has_batches, write_outbox
-from lullwatch.sources.tables import DuplicateKey, assert_unique, bounded_broadcast, check_templates, load
+from lullwatch.sources.tables import DuplicateKey, assert_unique_columns, bounded_broadcast, check_templates, load
 
 # Upper bound on template rows for the broadcast join; a larger table is shuffled.
 MAX_TEMPLATE_ROWS = 10_000
@@ -104,8 +104,7 @@ def reminder_outbox(spark: SparkSession, tables_dir: str, base_url: str = settin
     if out is not None and committed(spark, out):
         return spark.read.parquet(out)
     accounts = load(spark, tables_dir, "accounts", ["id", "nickname"])
-    assert_unique(accounts, "id", "accounts")
-    assert_unique(accounts, "nickname", "accounts")
+    assert_unique_columns(accounts, ["id", "nickname"], "accounts")
     outbox = compose_outbox(spark, tables_dir, base_url, domain, default_language)
     out = out or fresh_dir(spark, "outbox")
     write_outbox(outbox, out)

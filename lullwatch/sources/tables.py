@@ -101,26 +101,36 @@ def scan_templates(spark, source, columns=None) -> DataFrame:
     return read_table(spark, source, schemas.MAIL_TEMPLATES, columns)
 
 
-def assert_unique(df: DataFrame, key: str, what: str) -> None:
-    """Fail if ``key`` repeats in ``df``.
+def assert_unique_columns(df: DataFrame, keys: list[str], what: str) -> None:
+    """Fail if any column in ``keys`` repeats a value in ``df`` (NULL counts as a value).
 
-    One aggregation on the key with map-side combining; only one offending
-    value (if any) comes back to the driver.
+    One aggregation with one grouping set per column, combined on each task
+    before the shuffle, so a table with two unique columns is scanned once;
+    only one offending value (if any) comes back to the driver.
     """
-    dup = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > 1).limit(1).collect())
+    flags = [F.grouping(k).alias(f"_g{i}") for i, k in enumerate(keys)]
+    dup = (df.groupingSets([[k] for k in keys], *keys)
+             .agg(F.count(F.lit(1)).alias("n"), *flags)
+             .where(F.col("n") > 1).limit(1).collect())
     if dup:
-        raise DuplicateKey(f"{what}.{key} repeats, e.g. {dup[0][key]!r} x{dup[0]['n']}")
+        row = dup[0]
+        key = next(k for i, k in enumerate(keys) if row[f"_g{i}"] == 0)
+        raise DuplicateKey(f"{what}.{key} repeats, e.g. {row[key]!r} x{row['n']}")
+
+
+def assert_unique(df: DataFrame, key: str, what: str) -> None:
+    """Fail if ``key`` repeats in ``df``."""
+    assert_unique_columns(df, [key], what)
 
 
 def assert_keys(spark: SparkSession, tables_dir, checks: dict[str, list[str]]) -> None:
     """Fail if any declared-unique column repeats, e.g. ``{"accounts": ["id", "nickname"]}``.
 
-    Run before anything is written, so bad input leaves earlier output intact.
+    One pass per table. Run before anything is written, so bad input leaves
+    earlier output intact.
     """
     for name, keys in checks.items():
-        for key in keys:
-            assert_unique(load(spark, tables_dir, name, [key]), key, name)
+        assert_unique_columns(load(spark, tables_dir, name, keys), keys, name)
 
 
 class MissingDefault(ValueError):

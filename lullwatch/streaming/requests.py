@@ -17,7 +17,7 @@ from lullwatch import settings
 from lullwatch.operators import reminders
 from lullwatch.sources import schemas
 from lullwatch.sources.sinks import fresh_dir, has_batches
-from lullwatch.sources.tables import assert_unique, load
+from lullwatch.sources.tables import assert_unique_columns, load
 from lullwatch.plans.reminders import templates_for_join
 from lullwatch.streaming.notices import file_stream
 
@@ -74,8 +74,7 @@ def reminder_outbox_stream(spark: SparkSession, tables_dir: str, base_url: str =
     """Composed messages for arriving requests, exactly once per request, until caught up."""
     work_dir = work_dir or fresh_dir(spark, "reminder_outbox_stream")
     accounts = load(spark, tables_dir, "accounts", ["id", "nickname", "email", "language"])
-    assert_unique(accounts, "id", "accounts")
-    assert_unique(accounts, "nickname", "accounts")
+    assert_unique_columns(accounts, ["id", "nickname"], "accounts")
     profiles = load(spark, tables_dir, "profiles", ["id", "display_name"])
     templates = templates_for_join(spark, tables_dir, default_language)
 

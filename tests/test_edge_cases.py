@@ -128,6 +128,20 @@ def test_duplicate_keys_fail_before_writing(spark, edge_dir, scratch):
         assert_unique(accounts.unionByName(accounts), "nickname", "accounts")
 
 
+def test_key_checks_of_two_columns_name_the_repeating_one(spark):
+    from lullwatch.sources.tables import assert_unique_columns
+    # Made-up accounts: ids are unique, one nickname repeats.
+    accounts = spark.createDataFrame([(1, "ann"), (2, "bob"), (3, "ann"), (4, None)],
+                                     "id bigint, nickname string")
+    with pytest.raises(DuplicateKey, match="nickname"):
+        assert_unique_columns(accounts, ["id", "nickname"], "accounts")
+    assert_unique_columns(accounts.where("id <> 3"), ["id", "nickname"], "accounts")
+    # Two NULL nicknames repeat too, as a plain grouping on the column would find.
+    with pytest.raises(DuplicateKey, match="nickname"):
+        assert_unique_columns(accounts.where("id <> 3").unionByName(
+            spark.createDataFrame([(5, None)], "id bigint, nickname string")), ["id", "nickname"], "accounts")
+
+
 def test_schema_mismatch_is_rejected(spark, scratch):
     # A made-up file whose created column is text instead of a timestamp.
     spark.createDataFrame([(1, 2, "yesterday")], "notice_id bigint, profile_id bigint, created string") \
