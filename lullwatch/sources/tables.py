@@ -59,9 +59,10 @@ def read_table(spark: SparkSession, source, schema: T.StructType,
         df = spark.table(source)
         check_schema(df.schema, schema, source)
     else:
-        # Footers only: no data is scanned to learn the file schema.
-        check_schema(spark.read.parquet(source).schema, schema, source)
-        df = spark.read.schema(schema).parquet(source)
+        # Footers only: no data is scanned to learn the file schema. The
+        # checked DataFrame is the one returned, so the files are listed once.
+        df = spark.read.parquet(source)
+        check_schema(df.schema, schema, source)
     return df.select(*(columns or schema.fieldNames()))
 
 
