@@ -111,9 +111,9 @@ def template_language(resolved: DataFrame, templates: DataFrame,
                       default: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Add ``language``: the recipient's language if a template has it exactly, else the default.
 
-    ``templates`` must be a small, size-checked table (see
-    ``sources.tables.bounded_broadcast``); it is joined by hash on every
-    task without shuffling the requests.
+    ``templates`` comes marked for broadcast when its row count allows it
+    (see ``plans.reminders.templates_for_join``); it is then joined by hash
+    on every task without shuffling the requests, else by a shuffle join.
     """
     language = F.col(language) if isinstance(language, str) else language
     known = templates.select(F.col("language").alias("_known"))

@@ -10,7 +10,7 @@ from lullwatch.functions.columns import best_name, inactivity_cutoff, inactivity
 from lullwatch.operators import activity, audit, inactivity, reactivation, reminders
 from lullwatch.plans.report import inactive_local_accounts, local_activity
 from lullwatch.sources.sinks import committed, fresh_dir, has_batches, write_outbox
-from lullwatch.sources.tables import DuplicateKey, assert_unique_columns, bounded_broadcast, check_templates, load
+from lullwatch.sources.tables import DuplicateKey, assert_unique_columns, check_templates, load
 
 # Upper bound on template rows for the broadcast join; a larger table is shuffled.
 MAX_TEMPLATE_ROWS = 10_000
@@ -26,10 +26,14 @@ def statused_requests(spark: SparkSession, tables_dir: str, with_profiles: bool
 
 def templates_for_join(spark: SparkSession, tables_dir: str,
                        default_language: str = settings.DEFAULT_LANGUAGE) -> DataFrame:
-    """Validated mail templates, marked for broadcast when their size allows it."""
+    """Validated mail templates, marked for broadcast when their size allows it.
+
+    The validation pass counts the rows, so the size check needs no pass of
+    its own; a larger table is left to a shuffle join.
+    """
     templates = load(spark, tables_dir, "mail_templates")
-    check_templates(templates, default_language)
-    return bounded_broadcast(templates, MAX_TEMPLATE_ROWS)
+    rows = check_templates(templates, default_language)
+    return F.broadcast(templates) if rows <= MAX_TEMPLATE_ROWS else templates
 
 
 def reminder_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:

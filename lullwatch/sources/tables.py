@@ -138,19 +138,21 @@ class MissingDefault(ValueError):
     """The templates lack the default language."""
 
 
-def check_templates(templates: DataFrame, default_language: str) -> None:
-    """Templates must be unique by language and include ``default_language``."""
-    assert_unique(templates.select("language"), "language", "mail_templates")
-    if templates.where(F.col("language") == default_language).limit(1).count() == 0:
-        raise MissingDefault(f"mail_templates has no '{default_language}' row")
-
+def check_templates(templates: DataFrame, default_language: str) -> int:
+    """Templates must be unique by language and include ``default_language``.
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is
-    returned unmarked, so Spark plans a shuffle join for it instead.
+    One aggregation answers both checks and also returns the number of rows,
+    so a caller can decide on a broadcast without another pass.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    per_language = templates.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_language.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.max("n").alias("most"),
+        F.max_by("language", "n").alias("repeated"),
+        F.coalesce(F.max(F.col("language") == F.lit(default_language)), F.lit(False)).alias("has_default"),
+    ).first()
+    if stats["most"] is not None and stats["most"] > 1:
+        raise DuplicateKey(f"mail_templates.language repeats, e.g. {stats['repeated']!r} x{stats['most']}")
+    if not stats["has_default"]:
+        raise MissingDefault(f"mail_templates has no '{default_language}' row")
+    return stats["rows"]

@@ -121,6 +121,16 @@ def test_templates_must_have_default(spark, edge_dir):
         check_templates(templates.where("language <> 'en'"), "en")
 
 
+def test_template_check_counts_rows_and_rejects_repeated_languages(spark, edge_dir):
+    from lullwatch.sources.tables import check_templates
+    templates = load(spark, edge_dir, "mail_templates")
+    assert check_templates(templates, "en") == templates.count()
+    with pytest.raises(DuplicateKey, match="language"):
+        check_templates(templates.unionByName(templates), "en")
+    with pytest.raises(MissingDefault):
+        check_templates(templates.limit(0), "en")
+
+
 def test_duplicate_keys_fail_before_writing(spark, edge_dir, scratch):
     from lullwatch.sources.tables import assert_unique
     accounts = load(spark, edge_dir, "accounts")
