@@ -17,16 +17,16 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.sources.sinks import checkpoint
+from lullwatch.llm.frames import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-WINDOW = 8  # words in a phrase that counts as repeated
-SAMPLE_ROWS = 1000  # documents on which the rules are timed
+WINDOW = 8  # words in a phrase that counts as repeated; a power of two
+SAMPLE_ROWS = 200  # documents on which the rules are timed
 
 
 def _let(value: Column, body) -> Column:
@@ -49,23 +49,28 @@ def count_duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def count_repeated_words(word_list: Column, window: int = WINDOW) -> Column:
-    """Words inside any run of ``window`` words that occurs twice or more in the document."""
-    def hashes(found: Column) -> Column:
-        starts = F.when(F.size(found) >= window, F.sequence(F.lit(1), F.size(found) - window + 1))
-        return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(found, i, window))),
-                          F.array().cast("array<bigint>"))
+def _run_hashes(word_list: Column) -> Column:
+    """A hash for each run of ``WINDOW`` words, built from runs of half the length."""
+    hashes, length = F.transform(word_list, lambda word: F.xxhash64(word)), 1
+    while length < WINDOW:
+        hashes = _let(hashes, lambda half, n=length: F.transform(
+            half, lambda x, i: F.xxhash64(x, F.get(half, i + n))))
+        length *= 2
+    return _let(hashes, lambda x: F.slice(x, F.lit(1), F.greatest(F.size(x) - (WINDOW - 1), F.lit(0))))
 
+
+def count_repeated_words(word_list: Column) -> Column:
+    """Words inside any run of ``WINDOW`` words that occurs twice or more in the document."""
     def covered(keys: Column) -> Column:
         pairs = F.sort_array(F.transform(keys, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         starts = _let(pairs, lambda p: F.sort_array(F.transform(
             F.filter(p, lambda x, j: x["h"].eqNullSafe(F.get(p, j - 1)["h"])
                      | x["h"].eqNullSafe(F.get(p, j + 1)["h"])), lambda x: x["i"])))
         gaps = _let(starts, lambda s: F.transform(s, lambda x, j: F.least(
-            F.lit(window), F.coalesce(F.get(s, j + 1) - x, F.lit(window)))))
+            F.lit(WINDOW), F.coalesce(F.get(s, j + 1) - x, F.lit(WINDOW)))))
         return F.aggregate(gaps, F.lit(0), lambda total, x: total + x)
 
-    return _let(hashes(word_list), lambda keys: F.when(
+    return _let(_run_hashes(word_list), lambda keys: F.when(
         F.size(F.array_distinct(keys)) < F.size(keys), covered(keys)).otherwise(0)).cast("long")
 
 
@@ -118,8 +123,8 @@ def rules_on_text(text: Column) -> list[Rule]:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by falling rejections per second, measured on at most ``rows`` documents."""
-    sample = checkpoint(docs.limit(rows))
+    """``rules`` on ``text`` by falling rejections per second, measured on at most ``rows`` documents."""
+    sample = docs.sparkSession.createDataFrame(docs.select("text").take(rows), "text string")
     worth = {}
     for rule in rules:
         began = time.monotonic()
@@ -147,10 +152,20 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Every document with its counts, ``base_failed`` and the verdict ``kept``."""
+    """Every document with its counts, ``base_failed`` and the verdict ``kept``.
+
+    The rules read the counts, but run in the order found best on the text.
+    """
     counted = with_text_counts(docs)
     base = base_rules(F.col("n_words"), F.col("n_repeat_words"))
     more = surface_rules(F.col("text"), F.col("n_words"), F.col("n_symbols"), F.col("n_dup_lines"))
-    ordered = order_rules(counted, more)
+    by_name = {rule.name: rule for rule in [*base, *more]}
+    ordered = [by_name[rule.name] for rule in order_rules(docs, rules_on_text(F.col("text")))]
     return counted.withColumn("base_failed", base[0].rejects | base[1].rejects) \
-        .withColumn("kept", ~F.col("base_failed") & cascade(ordered).isNull())
+        .withColumn("rejected_by", cascade(ordered)) \
+        .withColumn("kept", F.col("rejected_by").isNull())
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The verdict on every document, with the counts behind it."""
+    return judge(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
