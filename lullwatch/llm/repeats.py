@@ -31,7 +31,7 @@ CHUNK = 1 << 20  # bytes of text hashed at a time
 SHARD_PIECES = 20_000  # pieces in a shard, about
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)  # a random number for each byte
-PIECE = "doc_id long, start long, strings long, anchor long, content long"
+PIECE = "doc_id long, start long, strings long, anchor long, content long, known boolean, route long"
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -74,20 +74,38 @@ def pieces_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, count, gram[anchor].view(np.int64), content.view(np.int64)
 
 
+def first_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For columns sorted by anchor, content, document and start: which rows are the first
+    of equal pieces, and which are later copies."""
+    new = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]
+    own = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return new, (rows[2:4] != rows[2:4, own]).any(axis=0)
+
+
 def find_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of all documents ``(doc_id, data)``."""
+    """The pieces of all documents ``(doc_id, data)``.
+
+    Copies of a piece that the same batch holds earlier are ``known`` at once.
+    They are routed anywhere, other pieces by their anchor, so a passage that a
+    large part of the corpus shares does not pile up in one task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_numpy(), batch.column("data")
+            ids, texts, found = batch.column("doc_id").to_numpy(), batch.column("data"), []
             sizes = np.array([len(text.as_buffer()) for text in texts], np.int64)
-            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1):
-                text = np.frombuffer(b"".join(texts[int(i)].as_py() for i in rows), np.uint8)
-                ends = np.cumsum(sizes[rows])
-                start, count, anchor, content = pieces_of(text, np.repeat(ends, sizes[rows]))
+            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1):
+                text = np.frombuffer(b"".join(texts[int(i)].as_py() for i in some), np.uint8)
+                ends = np.cumsum(sizes[some])
+                start, strings, anchor, content = pieces_of(text, np.repeat(ends, sizes[some]))
                 row = np.searchsorted(ends, start, "right")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[rows][row], start - (ends - sizes[rows])[row], count, anchor, content)],
-                    ["doc_id", "start", "strings", "anchor", "content"])
+                found.append(np.stack([anchor, content, ids[some][row], start - (ends - sizes[some])[row], strings]))
+            rows = np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
+            if rows.shape[1]:
+                rows = rows[:, np.lexsort(rows[3::-1])]
+                known = first_copies(rows)[1]
+                route = np.where(known, rows[2] ^ rows[3] << 32, rows[0])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[2:], *rows[:2], known, route)],
+                                                 ["doc_id", "start", "strings", "anchor", "content", "known", "route"])
 
     return docs.where(F.length("data") >= LENGTH).mapInArrow(run, PIECE)
 
@@ -103,22 +121,22 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
         last, last_differs = None, False  # the latest first copy, and whether it differs from the one before
         for batch in batches:
             rows = np.stack([batch.column(name).to_numpy() for name in names])
+            settled = batch.column("known").to_numpy(zero_copy_only=False)
+            yield out(rows[:, settled], True)
+            rows = rows[:, ~settled]
             if not rows.shape[1]:
                 continue
             if last is not None:
                 rows = np.concatenate([last[:, None], rows], axis=1)
             same_anchor = np.r_[False, rows[0, 1:] == rows[0, :-1]]
-            first = ~(same_anchor & np.r_[False, rows[1, 1:] == rows[1, :-1]])
+            first, known = first_copies(rows)
             leader = np.flatnonzero(first)
-            own = leader[np.cumsum(first) - 1]
-            known = rows[:, (rows[2] != rows[2, own]) | (rows[3] != rows[3, own])]
             differs = same_anchor[leader]
             differs[0] = last_differs
             either = differs | np.r_[differs[1:] & same_anchor[leader][1:], False]
             last, last_differs = rows[:, leader[-1]], bool(differs[-1])
-            varied = rows[:, leader[:-1][either[:-1]]]
-            yield out(known, True)
-            yield out(varied, False)
+            yield out(rows[:, known], True)
+            yield out(rows[:, leader[:-1][either[:-1]]], False)
         if last is not None and last_differs:
             yield out(last[:, None], False)
 
@@ -126,7 +144,7 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(rows[i]) for i in (2, 3, 4, 0)] + [pa.array(np.full(rows.shape[1], known))],
                                           ["doc_id", "start", "strings", "anchor", "known"])
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start") \
+    return pieces.repartition("route").sortWithinPartitions("anchor", "content", "doc_id", "start") \
         .mapInArrow(run, "doc_id long, start long, strings long, anchor long, known boolean")
 
 
