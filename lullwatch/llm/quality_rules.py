@@ -49,13 +49,16 @@ def count_duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
+def _joined(hashes: Column, length: int) -> Column:
+    """Hashes of runs twice as long, from those of runs of ``length`` words."""
+    return _let(hashes, lambda half: F.transform(half, lambda x, i: F.xxhash64(x, F.get(half, i + length))))
+
+
 def _run_hashes(word_list: Column) -> Column:
     """A hash for each run of ``WINDOW`` words, built from runs of half the length."""
     hashes, length = F.transform(word_list, lambda word: F.xxhash64(word)), 1
     while length < WINDOW:
-        hashes = _let(hashes, lambda half, n=length: F.transform(
-            half, lambda x, i: F.xxhash64(x, F.get(half, i + n))))
-        length *= 2
+        hashes, length = _joined(hashes, length), 2 * length
     return _let(hashes, lambda x: F.slice(x, F.lit(1), F.greatest(F.size(x) - (WINDOW - 1), F.lit(0))))
 
 

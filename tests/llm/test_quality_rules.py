@@ -1,3 +1,4 @@
+import random
 import re
 
 from lullwatch.llm import quality_rules
@@ -26,6 +27,17 @@ def test_counts_and_verdict(odd_docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_common_words_are_not_repeated_phrases(spark):
+    """Invented prose from few words: single words recur all the time, phrases only where pasted in."""
+    draw = random.Random(5)
+    prose = [" ".join(draw.choices("the of and to in that was for on with as by at from this".split(), k=150)) for _ in range(30)]
+    texts = [*prose, *(f"{text} {text[:200]} {text}" for text in prose[:5]), *(f"{text} {text[40:110]}" for text in prose[:10])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row for row in quality_rules.judge(docs).collect()}
+    assert [found[i]["n_repeat_words"] for i in range(len(texts))] == [counts(text)[-1] for text in texts]
+    assert all(found[i]["kept"] for i in range(30)) and not any(found[i]["kept"] for i in range(30, 35))
+
+
 def test_stage_keeps_what_the_verdict_keeps(odd_docs):
     kept = quality_rules.keep_good(odd_docs)
     assert kept.columns == odd_docs.columns
