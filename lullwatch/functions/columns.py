@@ -82,7 +82,7 @@ def has_email(email: Column) -> Column:
 
 def activity_label(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (fraction dropped), or ``NEVER`` when NULL."""
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("NEVER"))
+    return F.coalesce(F.substring(ts.cast("string"), 1, 19), F.lit("NEVER"))
 
 
 def best_name(display_name: Column, nickname: Column) -> Column:

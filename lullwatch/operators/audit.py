@@ -125,7 +125,7 @@ def folded(col: Column) -> Column:
     it unchanged and only spaces can be trimmed. Other text goes to an
     Arrow-batched pandas UDF, since Spark has no Unicode normalization.
     """
-    return F.when(col.rlike("^[ -~]*$"), F.lower(F.trim(col))).otherwise(fold_nickname(col))
+    return F.when(col.rlike(r"\A[ -~]*\z"), F.lower(F.trim(col))).otherwise(fold_nickname(col))
 
 
 def near_miss_targets(requests: DataFrame, accounts: DataFrame) -> DataFrame:

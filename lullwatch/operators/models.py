@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.settings import RESPONSE_DAYS
 from lullwatch.functions.columns import ntz
 from lullwatch.sources.sinks import checkpoint
 
@@ -205,8 +206,12 @@ def response_features(queued: DataFrame, notices: DataFrame, accounts: DataFrame
                     .alias("fallback_language")))
 
 
-def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetime) -> tuple[DataFrame, float]:
-    """Fit on requests before ``split``; score and measure on those in ``[split, until)``.
+def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetime,
+                      horizon_days: int = RESPONSE_DAYS) -> tuple[DataFrame, float]:
+    """Fit on requests answered or not by ``split``; score and measure on those in ``[split, until)``.
+
+    Requests of the last ``horizon_days`` before ``split`` are left out of the
+    fit, as their labels depend on posts after it.
 
     ``examples`` has the response features and ``label`` (1 when the
     recipient posted within the horizon). Returns per-request scores (with
@@ -215,7 +220,7 @@ def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetim
     """
     # Fitting, evaluation and scoring each pass over the examples: store them once.
     examples = checkpoint(examples)
-    train = examples.where(F.col("requested_at") < ntz(split))
+    train = examples.where(F.col("requested_at") < ntz(split - dt.timedelta(days=horizon_days)))
     test = examples.where((F.col("requested_at") >= ntz(split)) & (F.col("requested_at") < ntz(until)))
     model = logistic_pipeline(RESPONSE_FEATURES).fit(train)
     auc = area_under_roc(model.transform(test))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 
 def _hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
 def first_post_after(requests: DataFrame, notices: DataFrame, horizon_days: int = 30) -> DataFrame:

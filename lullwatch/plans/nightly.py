@@ -2,11 +2,9 @@
 
 Order of work: read every input with its declared schema and check the
 unique keys first, so bad input stops the run before anything is written.
-Then the report and the outbox are each written under the run date with
-dynamic partition overwrite: the new files are staged and moved into place
-when the write commits, so a run stopped midway leaves the previous
-partition as it was, and a rerun for the same date replaces its partition
-instead of adding messages.
+Then the report and the outbox are written as one version of the run date and
+become visible together: a run stopped midway leaves the earlier outputs in
+force, and a rerun replaces both, also by empty ones.
 """
 
 from __future__ import annotations
@@ -20,8 +18,9 @@ from lullwatch.operators import ranking
 from lullwatch.plans.report import REPORT_COLUMNS, report_rows
 from lullwatch.plans.reminders import compose_outbox, templates_for_join
 from lullwatch.sources import schemas
-from lullwatch.sources.sinks import fresh_dir, replace_partitions
+from lullwatch.sources.sinks import fresh_dir
 from lullwatch.sources.tables import assert_keys, load
+from lullwatch.sources.versions import publish
 
 
 def nightly_dormancy_run(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
@@ -33,19 +32,16 @@ def nightly_dormancy_run(spark: SparkSession, tables_dir: str, as_of=settings.AS
     assert_keys(spark, tables_dir, {"profiles": ["id"], "accounts": ["id", "nickname"]})
     templates_for_join(spark, tables_dir)
     months = inactivity_months(months)
-    run_date = F.lit(str(as_of))
     out_dir = out_dir or fresh_dir(spark, "nightly")
 
     report = ranking.with_position(report_rows(spark, tables_dir, as_of, months),
                                    ranking.inactivity_order())
-    replace_partitions(report.select(*REPORT_COLUMNS).withColumn("run_date", run_date),
-                       f"{out_dir}/report", ["run_date"])
     outbox = compose_outbox(spark, tables_dir, base_url, domain)
-    replace_partitions(outbox.withColumn("run_date", run_date), f"{out_dir}/outbox", ["run_date"])
+    version = publish(spark, f"{out_dir}/run_date={as_of}",
+                      {"report": report.select(*REPORT_COLUMNS), "outbox": outbox})
 
     def written(output: str) -> DataFrame:
-        stored = spark.read.parquet(f"{out_dir}/{output}").where(F.col("run_date") == run_date)
-        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+        return spark.read.parquet(f"{version}/{output}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(output).alias("output"), F.col("row_count").cast("bigint"))
 
     return written("report").unionByName(written("outbox"))

@@ -9,8 +9,9 @@ from lullwatch import settings
 from lullwatch.functions.columns import best_name, inactivity_cutoff, inactivity_months
 from lullwatch.operators import activity, audit, inactivity, reactivation, reminders
 from lullwatch.plans.report import inactive_local_accounts, local_activity
-from lullwatch.sources.sinks import committed, fresh_dir, has_batches, write_outbox
+from lullwatch.sources.sinks import fresh_dir
 from lullwatch.sources.tables import DuplicateKey, assert_unique_columns, check_templates, load
+from lullwatch.sources.versions import finished, publish
 
 # Upper bound on template rows for the broadcast join; a larger table is shuffled.
 MAX_TEMPLATE_ROWS = 10_000
@@ -105,14 +106,13 @@ def reminder_outbox(spark: SparkSession, tables_dir: str, base_url: str = settin
     batch, nothing is composed again and the stored messages are returned,
     so a rerun of the same batch cannot produce a second message.
     """
-    if out is not None and committed(spark, out):
-        return spark.read.parquet(out)
+    if out is not None and (done := finished(spark, out)):
+        return spark.read.parquet(f"{done[0]}/outbox")
     accounts = load(spark, tables_dir, "accounts", ["id", "nickname"])
     assert_unique_columns(accounts, ["id", "nickname"], "accounts")
     outbox = compose_outbox(spark, tables_dir, base_url, domain, default_language)
-    out = out or fresh_dir(spark, "outbox")
-    write_outbox(outbox, out)
-    return spark.read.parquet(out)
+    version = publish(spark, out or fresh_dir(spark, "outbox"), {"outbox": outbox})
+    return spark.read.parquet(f"{version}/outbox")
 
 
 def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
@@ -184,7 +184,7 @@ def process_request_batch(spark: SparkSession, tables_dir: str, batch: DataFrame
     message for any request.
     """
     target = f"{outbox_dir}/batch={batch_id}"
-    if committed(spark, target):
+    if finished(spark, target):
         return
     done = processed_requests(spark, outbox_dir)
     fresh = reminders.dedupe_requests(batch)
@@ -202,17 +202,16 @@ def process_request_batch(spark: SparkSession, tables_dir: str, batch: DataFrame
         *[F.when(queued, c).alias(n) for n, c in (
             ("email", F.col("recipient_email")), ("language", F.col("language")),
             ("subject", F.col("subject")), ("body", F.col("body")), ("headers", F.col("headers")))])
-    record.write.mode("overwrite").parquet(target)
+    publish(spark, target, {"requests": record})
 
 
 def processed_requests(spark: SparkSession, outbox_dir: str) -> DataFrame | None:
     """request_ids recorded by the finished batches in ``outbox_dir`` (None before the first)."""
-    if not has_batches(spark, outbox_dir):
-        return None
-    return spark.read.option("basePath", outbox_dir).parquet(f"{outbox_dir}/batch=*").select("request_id")
+    batches = finished(spark, f"{outbox_dir}/batch=*")
+    return spark.read.parquet(*(f"{batch}/requests" for batch in batches)).select("request_id") if batches else None
 
 
 def batch_outbox(spark: SparkSession, outbox_dir: str) -> DataFrame:
     """Messages of all finished batches: the accepted requests only."""
-    stored = spark.read.option("basePath", outbox_dir).parquet(f"{outbox_dir}/batch=*")
+    stored = spark.read.parquet(*(f"{batch}/requests" for batch in finished(spark, f"{outbox_dir}/batch=*")))
     return stored.where(F.col("status") == "queued").drop("status")

@@ -17,8 +17,9 @@ from lullwatch import settings
 from lullwatch.functions.columns import activity_label, inactivity_months
 from lullwatch.operators import activity, inactivity, ranking
 from lullwatch.operators.report import account_actions
-from lullwatch.sources.sinks import fresh_dir, write_report
+from lullwatch.sources.sinks import fresh_dir
 from lullwatch.sources.tables import assert_keys, load
+from lullwatch.sources.versions import finished, publish
 
 
 def local_activity(spark: SparkSession, tables_dir: str,
@@ -103,21 +104,23 @@ def inactivity_report(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF
                       out: str | None = None) -> DataFrame:
     """Validate the inputs, build the positioned report and store it under (as_of, months).
 
-    Keys are checked before anything is written. The stored partition for
-    the same run date and period is replaced, others are kept. The
-    returned DataFrame reads the stored partition back.
+    Keys are checked before anything is written. The stored report for
+    the same run date and period is replaced, even by an empty one; others
+    are kept. The returned DataFrame reads the stored report back.
     """
     assert_keys(spark, tables_dir, {"profiles": ["id"], "accounts": ["id", "nickname"]})
     months = inactivity_months(months)
     rows = report_rows(spark, tables_dir, as_of, months, can_delete)
     report = ranking.with_position(rows, ranking.inactivity_order())
     out = out or fresh_dir(spark, "inactivity_report")
-    write_report(report.select(*REPORT_COLUMNS)
-                       .withColumn("as_of", F.lit(str(as_of)))
-                       .withColumn("months", F.lit(months)), out)
-    stored = spark.read.parquet(out).where(
-        (F.col("as_of") == F.lit(str(as_of))) & (F.col("months") == F.lit(months)))
-    return stored.select(*REPORT_COLUMNS)
+    version = publish(spark, f"{out}/as_of={as_of}/months={months}", {"report": report.select(*REPORT_COLUMNS)})
+    return spark.read.parquet(f"{version}/report")
+
+
+def stored_reports(spark: SparkSession, out: str) -> DataFrame:
+    """Every report stored in ``out``, each in its newest version, with its ``as_of`` and ``months``."""
+    versions = finished(spark, f"{out}/as_of=*/months=*")
+    return spark.read.option("basePath", out).parquet(*(f"{version}/report" for version in versions))
 
 
 def inactivity_report_page(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,

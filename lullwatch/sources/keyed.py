@@ -1,16 +1,8 @@
-"""A Parquet table kept current by key: insert, update and delete in place.
+"""A Parquet table kept current by key: insert, update and delete.
 
-Rows are spread over a fixed number of hash buckets of the key, one
-sub-folder per bucket. A merge reads only the buckets its changes touch,
-joins them with the changes on the key, and replaces exactly those buckets
-with Spark's dynamic partition overwrite; untouched buckets are not read or
-rewritten. Each bucket also holds one marker row with a NULL key, so a
-bucket whose every real row is deleted is still rewritten (it keeps its
-marker) rather than left stale. Readers never see marker rows.
-
-With a table format that supports ``MERGE INTO`` (Delta Lake, Iceberg) the
-same merge would be one statement; this class gives the same guarantees on
-plain Parquet.
+A merge joins the stored rows with the changes and publishes the outcome as
+the table's next version, so a merge stopped midway changes nothing. With a
+table format that supports ``MERGE INTO`` the same merge would be one statement.
 """
 
 from __future__ import annotations
@@ -21,58 +13,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lullwatch.sources.sinks import checkpoint, committed, count_matching, replace_partitions
-
-BUCKET = "_bucket"
+from lullwatch.sources.versions import finished, publish
 
 
 class KeyedTable:
     """Table at ``path`` with unique non-NULL ``key`` and the columns of ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str,
-                 schema: T.StructType, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.key = key
         self.schema = schema
-        self._buckets = buckets
-
-    @property
-    def buckets(self) -> int:
-        """Bucket count: fixed when the table is created, then read from its folders.
-
-        A new table gets one bucket per shuffle partition unless told
-        otherwise; every bucket keeps its folder (see the marker rows), so
-        an existing table's count is the number of bucket folders.
-        """
-        if self._buckets is None:
-            found = count_matching(self.spark, f"{self.path}/{BUCKET}=*")
-            self._buckets = found or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._buckets
-
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return committed(self.spark, self.path)
-
-    def _raw(self) -> DataFrame:
-        return self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-        ).parquet(self.path)
+        return bool(finished(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """The stored rows, without bucket column or marker rows."""
-        return self._raw().where(F.col(self.key).isNotNull()).select(*self.schema.fieldNames())
+        """The stored rows; none before the first write."""
+        versions = finished(self.spark, self.path)
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{versions[0]}/rows")
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` (one per key) as the whole table, replacing any earlier one."""
-        markers = self.spark.range(self.buckets).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.col("id").cast("int").alias(BUCKET))
-        body = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        (body.unionByName(markers).write.mode("overwrite")
-             .partitionBy(BUCKET).parquet(self.path))
+        publish(self.spark, self.path, {"rows": rows.select(*self.schema.fieldNames())})
 
     def merge(self, changes: DataFrame,
               values: Callable[[str], Column],
@@ -83,30 +48,13 @@ class KeyedTable:
         and changed ones ``new.<name>``; ``values(name)`` gives the result
         column for each non-key column, and rows where ``delete`` is true are
         removed. Keys only in the stored table keep their row unless
-        ``values`` says otherwise.
+        ``values`` or ``delete`` says otherwise.
         """
-        if not self.exists():
-            self.create(self.spark.createDataFrame([], self.schema))
-        changes = changes.select(*self.schema.fieldNames()) \
-            .withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        changes = checkpoint(changes)
-        # At most one value per bucket comes back, so the list is bounded by the bucket count.
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = self._raw().where(F.col(BUCKET).isin(touched))
-        joined = old.alias("old").join(
-            changes.alias("new"),
-            (F.col(f"old.{self.key}") == F.col(f"new.{self.key}"))
-            & (F.col(f"old.{BUCKET}") == F.col(f"new.{BUCKET}")),
-            "full_outer")
-        cols = [F.coalesce(F.col(f"old.{self.key}"), F.col(f"new.{self.key}")).alias(self.key)]
-        cols += [values(n).alias(n) for n in self.schema.fieldNames() if n != self.key]
-        cols.append(F.coalesce(F.col(f"old.{BUCKET}"), F.col(f"new.{BUCKET}")).alias(BUCKET))
-        is_marker = F.col(f"old.{self.key}").isNull() & F.col(f"new.{self.key}").isNull()
-        out = joined
+        old, new = F.col(f"old.{self.key}"), F.col(f"new.{self.key}")
+        joined = self.read().alias("old").join(changes.alias("new"), old == new, "full_outer")
         if delete is not None:
-            out = out.where(is_marker | ~F.coalesce(delete, F.lit(False)))
-        # The new bucket contents are stored before the old files are replaced.
-        out = checkpoint(out.select(*cols))
-        replace_partitions(out, self.path, [BUCKET])
+            joined = joined.where(new.isNull() | ~F.coalesce(delete, F.lit(False)))
+        self.create(joined.select(*[
+            F.coalesce(old, new).alias(name) if name == self.key
+            else F.when(new.isNull(), F.col(f"old.{name}")).otherwise(values(name)).alias(name)
+            for name in self.schema.fieldNames()]))

@@ -1,15 +1,7 @@
-"""Writers for report and outbox tables, and the shared work folder.
-
-Outputs are replaced with Spark's dynamic partition overwrite: new files are
-written to a hidden staging folder and moved into place at job commit, so a
-job stopped midway leaves the previous output untouched and no partial output
-visible, and a rerun for the same partition replaces it rather than adding to
-it.
-"""
+"""The work folder that the whole cluster shares, and checkpoints in it."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,56 +55,9 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/lullwatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop so any file system works."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """Number of paths matching the glob ``pattern`` (a listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return 0 if found is None else len(found)
-
-
-def has_batches(spark: SparkSession, out_dir: str) -> bool:
-    """Whether ``out_dir`` holds at least one ``batch=<id>`` folder."""
-    return count_matching(spark, f"{out_dir}/batch=*") > 0
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df``; leave the others."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .format(fmt).save(path))
-
-
-def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write to a folder that must not exist yet (never append to old output)."""
-    df.write.mode("errorifexists").format(fmt).save(path)
-
-
-def write_report(report: DataFrame, out: str, fmt: str = "parquet") -> None:
-    """Store a report; partitions (e.g. ``as_of``, ``months``) already in ``out`` are replaced."""
-    keys = [c for c in ("as_of", "months") if c in report.columns]
-    if keys:
-        replace_partitions(report, out, keys, fmt)
-    else:
-        report.write.mode("overwrite").format(fmt).save(out)
-
-
-def write_outbox(outbox: DataFrame, out: str, fmt: str = "parquet") -> None:
-    """Write one batch of composed messages to its own new folder."""
-    write_new(outbox, out, fmt)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

@@ -23,17 +23,23 @@ from lullwatch.operators import activity, inactivity
 from lullwatch.plans.incremental import LATEST_SCHEMA, REPORT_SCHEMA, larger
 from lullwatch.sources import schemas
 from lullwatch.sources.keyed import KeyedTable
-from lullwatch.sources.sinks import fresh_dir
+from lullwatch.sources.sinks import fresh_dir, is_folder
 from lullwatch.sources.tables import load
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, pattern: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``source_dir``, read in order with ``schema``."""
-    return (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", pattern)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(source_dir))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source_dir``, read in order with ``schema``.
+
+    ``pattern`` selects files by name; if it names a folder there, all files
+    arriving in that folder are read.
+    """
+    if "*" not in pattern and is_folder(spark, f"{source_dir}/{pattern}"):
+        source_dir, pattern = f"{source_dir}/{pattern}", "*.parquet"
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source_dir)
 
 
 def running_latest(notices: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Requests are de-duplicated by ``request_id`` in Spark's checkpointed
 state, without a watermark, so a request delivered again at any later time
 emits nothing new. Each micro-batch is resolved against the static account
 tables and written to its own folder named by the micro-batch id; a
-micro-batch replayed after a failure overwrites its own folder, so every
+micro-batch replayed after a failure replaces its own result, so every
 request appears in the output exactly once across stops and restarts.
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch import settings
 from lullwatch.operators import reminders
 from lullwatch.sources import schemas
-from lullwatch.sources.sinks import fresh_dir, has_batches
+from lullwatch.sources.sinks import fresh_dir
 from lullwatch.sources.tables import assert_unique_columns, load
+from lullwatch.sources.versions import finished, publish
 from lullwatch.plans.reminders import templates_for_join
 from lullwatch.streaming.notices import file_stream
 
@@ -30,16 +31,16 @@ def new_requests(requests: DataFrame) -> DataFrame:
 def start_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str, transform,
                   trigger: dict | None = None) -> StreamingQuery:
     """Write ``transform(micro_batch)`` to ``out_dir/batch=<id>`` for each micro-batch."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
         # The lookups run a few actions on the micro-batch; compute it once.
         batch.persist()
         try:
-            transform(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+            publish(batch.sparkSession, f"{out_dir}/batch={batch_id}", {"rows": transform(batch)})
         finally:
             batch.unpersist()
 
     return (stream.writeStream.outputMode("append")
-            .foreachBatch(publish)
+            .foreachBatch(store_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
@@ -47,9 +48,8 @@ def start_batches(stream: DataFrame, out_dir: str, checkpoint_dir: str, transfor
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All finished micro-batch folders under ``out_dir`` (empty if none yet)."""
-    if not has_batches(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch=*").drop("batch")
+    batches = finished(spark, f"{out_dir}/batch=*")
+    return spark.read.parquet(*(f"{batch}/rows" for batch in batches)) if batches else spark.createDataFrame([], schema)
 
 
 def request_status_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

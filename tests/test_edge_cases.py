@@ -50,7 +50,7 @@ def test_rerun_replaces_stored_partition(spark, edge_dir, scratch):
     report.inactivity_report(spark, edge_dir, as_of=AS_OF, months=3, out=scratch)
     report.inactivity_report(spark, edge_dir, as_of=AS_OF, months=3, out=scratch)
     report.inactivity_report(spark, edge_dir, as_of=AS_OF, months=12, out=scratch)
-    stored = spark.read.parquet(scratch)
+    stored = report.stored_reports(spark, scratch)
     assert stored.where("months = 3").count() == 5
     assert stored.where("months = 12").count() == 2
 

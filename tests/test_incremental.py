@@ -24,7 +24,7 @@ def rows(df, key):
 
 def test_merging_a_batch_twice_changes_nothing(spark, sf001, scratch):
     notices = load(spark, sf001, "notices", ["profile_id", "created", "modified"])
-    store = KeyedTable(spark, f"{scratch}/latest", "profile_id", incremental.LATEST_SCHEMA, buckets=8)
+    store = KeyedTable(spark, f"{scratch}/latest", "profile_id", incremental.LATEST_SCHEMA)
     store.create(activity.latest_activity(incremental.modified_window(notices, until=incremental.DEFAULT_SPLIT)))
     batch = incremental.modified_window(notices, since=incremental.DEFAULT_SPLIT)
     incremental.merge_latest_activity(store, batch)
@@ -45,9 +45,9 @@ def test_report_merge_only_removes_or_raises(spark, sf001, scratch):
     assert again == merged
 
 
-def test_deleting_every_row_of_a_bucket(spark, scratch):
-    # Made-up keyed rows: one bucket loses all of its rows.
-    store = KeyedTable(spark, f"{scratch}/t", "id", incremental.REPORT_SCHEMA, buckets=2)
+def test_deleting_every_row(spark, scratch):
+    # Made-up keyed rows, all of which are deleted.
+    store = KeyedTable(spark, f"{scratch}/t", "id", incremental.REPORT_SCHEMA)
     store.create(spark.createDataFrame([(1, None), (2, None), (3, None)], incremental.REPORT_SCHEMA))
     doomed = spark.createDataFrame([(i, None) for i in (1, 2, 3)], incremental.REPORT_SCHEMA)
     store.merge(doomed, lambda n: F.col(f"old.{n}"), delete=F.lit(True))
@@ -69,7 +69,7 @@ def split_files(src, name, folder, parts, keep=None):
 
 def test_latest_activity_stream_resumes_after_a_stop(spark, sf001, scratch):
     landing = f"{scratch}/landing"
-    store = KeyedTable(spark, f"{scratch}/work/table", "profile_id", incremental.LATEST_SCHEMA, buckets=8)
+    store = KeyedTable(spark, f"{scratch}/work/table", "profile_id", incremental.LATEST_SCHEMA)
     checkpoint = f"{scratch}/work/checkpoint"
     # Two files arrive and the job catches up and stops; two more arrive and it restarts.
     split_files(sf001, "notices", landing, 4, keep={0, 1})
