@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import fold_nickname, ntz
 from lullwatch.operators.activity import dedupe_notices
+from lullwatch.operators.joins import skew_aware_lookup
 
 
 def profiles_without_account(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -118,33 +119,35 @@ def outbox_language_counts(localized: DataFrame) -> DataFrame:
         F.count_if(fallback).alias("fallback"))
 
 
-def folded(col: Column) -> Column:
-    """Trimmed, NFKC-normalized, lower-cased text.
+def with_folded(names: DataFrame, name: str) -> DataFrame:
+    """Add ``folded``: the trimmed, NFKC-normalized, lower-cased column ``name``.
 
     Printable ASCII (the usual case) is folded inside the JVM: NFKC leaves
-    it unchanged and only spaces can be trimmed. Other text goes to an
+    it unchanged and only spaces can be trimmed. Only other text goes to an
     Arrow-batched pandas UDF, since Spark has no Unicode normalization.
     """
-    return F.when(col.rlike(r"\A[ -~]*\z"), F.lower(F.trim(col))).otherwise(fold_nickname(col))
+    text = F.col(name)
+    plain = text.rlike(r"\A[ -~]*\z")
+    return names.where(plain).withColumn("folded", F.lower(F.trim(text))) \
+        .unionByName(names.where(~plain).withColumn("folded", fold_nickname(text)))
 
 
 def near_miss_targets(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rejected targets that fold to exactly one account's folded nickname."""
-    keys = accounts.select("id", "nickname", folded(F.col("nickname")).alias("folded"))
-    unique = (keys.groupBy("folded")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.min_by(F.struct("id", "nickname"), F.col("id")).alias("only"))
-                  .where(F.col("n") == 1)
-                  .select("folded", F.col("only.id").alias("suggested_id"),
-                          F.col("only.nickname").alias("suggested_nickname")))
-    misses = (requests.select("request_id", "target_nickname")
-                      .where(F.col("target_nickname").isNotNull())
-                      .join(accounts.select(F.col("nickname").alias("target_nickname")),
-                            "target_nickname", "left_anti")
-                      .dropDuplicates(["request_id"]))
-    return (misses.withColumn("folded", folded(F.col("target_nickname")))
-                  .join(unique, "folded")
-                  .select("request_id", "target_nickname", "suggested_id", "suggested_nickname"))
+    """Rejected targets that fold to exactly one account's folded nickname.
+
+    Each different target is looked up once, however many requests name it.
+    """
+    unique = (with_folded(accounts.select("id", "nickname"), "nickname").groupBy("folded")
+              .agg(F.count(F.lit(1)).alias("n"), F.min_by(F.struct("id", "nickname"), F.col("id")).alias("only"))
+              .where(F.col("n") == 1)
+              .select("folded", F.col("only.id").alias("suggested_id"),
+                      F.col("only.nickname").alias("suggested_nickname")))
+    missed = (requests.where(F.col("target_nickname").isNotNull()).select("target_nickname").distinct()
+              .join(accounts.select(F.col("nickname").alias("target_nickname")), "target_nickname", "left_anti"))
+    suggested = with_folded(missed, "target_nickname").join(unique, "folded").drop("folded")
+    asked = requests.select("request_id", "target_nickname").dropDuplicates(["request_id"])
+    return skew_aware_lookup(asked, suggested, "target_nickname", "inner") \
+        .select("request_id", "target_nickname", "suggested_id", "suggested_nickname")
 
 
 def reminders_to_active(queued: DataFrame, local_activity: DataFrame,
@@ -153,12 +156,14 @@ def reminders_to_active(queued: DataFrame, local_activity: DataFrame,
 
     ``local_activity`` has ``id`` and ``latest_activity`` for local accounts;
     ``latest`` has ``profile_id``, ``latest_activity`` for every author, so
-    recipients without a profile row still report their latest notice.
+    recipients without a profile row still report their latest notice. ``queued``
+    is read several times, so it should be stored. Each recipient is looked up once.
     """
     inactive_ids = (local_activity.where(F.col("latest_activity").isNull()
                                          | (F.col("latest_activity") < cutoff))
                                   .select(F.col("id").alias("recipient_id")))
-    return (queued.select("request_id", "recipient_id")
-                  .join(inactive_ids, "recipient_id", "left_anti")
-                  .join(latest.withColumnRenamed("profile_id", "recipient_id"), "recipient_id", "left")
-                  .select("request_id", "recipient_id", "latest_activity"))
+    latest = latest.withColumnRenamed("profile_id", "recipient_id")
+    active = queued.select("recipient_id").distinct() \
+        .join(inactive_ids, "recipient_id", "left_anti").join(latest, "recipient_id", "left")
+    return skew_aware_lookup(queued, active, "recipient_id", "inner") \
+        .select("request_id", "recipient_id", "latest_activity")

@@ -9,7 +9,7 @@ from lullwatch import settings
 from lullwatch.functions.columns import best_name, inactivity_cutoff, inactivity_months
 from lullwatch.operators import activity, audit, inactivity, reactivation, reminders
 from lullwatch.plans.report import inactive_local_accounts, local_activity
-from lullwatch.sources.sinks import fresh_dir
+from lullwatch.sources.sinks import checkpoint, fresh_dir
 from lullwatch.sources.tables import DuplicateKey, assert_unique_columns, check_templates, load
 from lullwatch.sources.versions import finished, publish
 
@@ -115,11 +115,14 @@ def reminder_outbox(spark: SparkSession, tables_dir: str, base_url: str = settin
     return spark.read.parquet(f"{version}/outbox")
 
 
-def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
-                               months=settings.MONTHS, sender_id: int = settings.CAMPAIGN_SENDER,
-                               base_url: str = settings.BASE_URL,
-                               default_language: str = settings.DEFAULT_LANGUAGE) -> DataFrame:
-    """One reminder from ``sender_id`` to every reachable inactive local account but the sender."""
+def campaign_messages(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
+                      months=settings.MONTHS, sender_id: int = settings.CAMPAIGN_SENDER,
+                      base_url: str = settings.BASE_URL, domain: str = settings.DOMAIN,
+                      default_language: str = settings.DEFAULT_LANGUAGE) -> DataFrame:
+    """One reminder from ``sender_id`` to every reachable inactive local account but the sender.
+
+    Fails if the sender has no account.
+    """
     inactive = inactive_local_accounts(spark, tables_dir, as_of, months, ("id", "nickname"),
                                        ("email", "language"))
     # The sender is one account (ids are unique): read its nickname and best
@@ -131,23 +134,45 @@ def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, as_of=setti
               .limit(2).collect())
     if len(sender) > 1:
         raise DuplicateKey(f"accounts.id repeats, e.g. {sender_id!r}")
-    nickname, name = (sender[0]["nickname"], sender[0]["name"]) if sender else (None, None)
+    if not sender:
+        raise ValueError(f"the sender {sender_id!r} has no account")
+    nickname, name = sender[0]
     recipients = (inactivity.reachable_accounts(inactive).where(F.col("id") != F.lit(sender_id))
                   .select(F.col("id").alias("recipient_id"), "nickname",
                           F.col("email").alias("recipient_email"),
                           F.col("language").alias("recipient_language"),
+                          F.lit(sender_id).cast("bigint").alias("sender_id"),
                           F.lit(nickname).cast("string").alias("sender_nickname"),
                           F.lit(name).cast("string").alias("sender_name")))
     templates = templates_for_join(spark, tables_dir, default_language)
     localized = reminders.template_language(recipients, templates, default=default_language)
-    return (reminders.compose(localized, templates, base_url, settings.DOMAIN, "nickname")
-            .select("recipient_id", F.col("recipient_email").alias("email"), "language", "subject", "body"))
+    return (reminders.compose(localized, templates, base_url, domain, "nickname")
+            .select("sender_id", "recipient_id", F.col("recipient_email").alias("email"), "language",
+                    "subject", "body", "headers"))
+
+
+def inactive_reminder_campaign(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The campaign's messages (see ``campaign_messages`` for the options), not stored."""
+    return campaign_messages(spark, tables_dir, **options) \
+        .select("recipient_id", "email", "language", "subject", "body")
+
+
+def inactive_reminder_campaign_outbox(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
+                                      out: str | None = None, **options) -> DataFrame:
+    """Store the campaign's messages as the batch of its run date; return the stored batch.
+
+    A rerun for the same date replaces the batch, also by an empty one; other dates stay.
+    """
+    messages = campaign_messages(spark, tables_dir, as_of, **options)
+    batch = messages.select(F.lit(str(as_of)).cast("date").alias("run_date"), "*")
+    version = publish(spark, f"{out or fresh_dir(spark, 'campaign')}/run_date={as_of}", {"outbox": batch})
+    return spark.read.schema(batch.schema).parquet(f"{version}/outbox").select(batch.columns)
 
 
 def reminders_to_active_accounts(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
                                  months=settings.MONTHS) -> DataFrame:
     """Accepted reminders whose recipient is not an inactive local account."""
-    queued = reminders.accepted(statused_requests(spark, tables_dir))
+    queued = checkpoint(reminders.accepted(statused_requests(spark, tables_dir)).select("request_id", "recipient_id"))
     notices = load(spark, tables_dir, "notices", ["profile_id", "created"])
     cutoff = inactivity_cutoff(inactivity_months(months), as_of)
     return audit.reminders_to_active(queued, local_activity(spark, tables_dir),
@@ -157,8 +182,8 @@ def reminders_to_active_accounts(spark: SparkSession, tables_dir: str, as_of=set
 def reminder_reactivation(spark: SparkSession, tables_dir: str,
                           horizon_days: int = settings.RESPONSE_DAYS) -> DataFrame:
     """For each accepted reminder: the recipient's first notice within the horizon, if any."""
-    queued = reminders.accepted(statused_requests(spark, tables_dir)) \
-        .select("request_id", "recipient_id", "requested_at")
+    queued = checkpoint(reminders.accepted(statused_requests(spark, tables_dir))
+                        .select("request_id", "recipient_id", "requested_at"))
     notices = load(spark, tables_dir, "notices", ["profile_id", "created"])
     first = reactivation.first_post_after(queued, notices, horizon_days)
     return (queued.join(first, "request_id", "left")

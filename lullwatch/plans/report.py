@@ -131,6 +131,31 @@ def inactivity_report_page(spark: SparkSession, tables_dir: str, as_of=settings.
         "position", "id", "nickname", "display_name", "email", "latest_activity", "activity_label")
 
 
+PAGE_COLUMNS = ("page", "position", "id", "nickname", "display_name", "email", "latest_activity",
+                "activity_label")
+
+
+def report_pages_written(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
+                         months=settings.MONTHS, size=settings.PAGE_SIZE, out: str | None = None) -> DataFrame:
+    """Write all pages of the report in one pass, one folder per page, and read them back.
+
+    A rerun replaces all pages at once; ``written_report_pages`` finds them.
+    """
+    assert_keys(spark, tables_dir, {"profiles": ["id"], "accounts": ["id", "nickname"]})
+    rows = report_rows(spark, tables_dir, as_of, months)
+    pages = ranking.page_index(rows, ranking.inactivity_order(), size).select(*PAGE_COLUMNS)
+    out = out or fresh_dir(spark, "report_pages")
+    publish(spark, out, {"pages": pages}, "page")
+    return written_report_pages(spark, out)
+
+
+def written_report_pages(spark: SparkSession, out: str) -> DataFrame:
+    """The pages in ``out``; a filter on ``page`` reads the folder of that page alone."""
+    schema = ("page int, position bigint, id bigint, nickname string, display_name string, email string, "
+              "latest_activity timestamp_ntz, activity_label string")
+    return spark.read.schema(schema).parquet(f"{finished(spark, out)[0]}/pages").select(*PAGE_COLUMNS)
+
+
 def report_page_info(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
                      months=settings.MONTHS, page=1, size=settings.PAGE_SIZE) -> DataFrame:
     """Row count and previous/next flags of one report page."""

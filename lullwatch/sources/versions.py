@@ -22,13 +22,16 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> str:
-    """Write ``tables`` as the next version of ``folder`` and return the version's path."""
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], *folder_columns: str) -> str:
+    """Write ``tables`` as the next version of ``folder`` and return the version's path.
+
+    Each value of ``folder_columns`` gets a folder of its own in every table.
+    """
     earlier = _matching(spark, f"{folder}/version-*")
     number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 1
     version = f"{folder}/version-{number:08d}"
     for name, rows in tables.items():
-        rows.write.parquet(f"{version}/{name}")
+        rows.write.partitionBy(*folder_columns).parquet(f"{version}/{name}")
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/{MARKER}")
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
     return version

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from lullwatch.plans import (estimates, incremental, incremental_sql, nightly, quality, quality_sql,
+from lullwatch.plans import (dormancy, dormancy_sql, estimates, incremental, incremental_sql, nightly, quality, quality_sql,
                              reminders, reminders_sql, report, report_sql)
 from lullwatch.streaming import notices as notice_streams
 from lullwatch.streaming import requests as request_streams
@@ -56,9 +56,15 @@ JOBS = {
     "inactivity_report_stream": notice_streams.inactivity_report_stream,
     "request_status_stream": request_streams.request_status_stream,
     "nightly_dormancy_run": nightly.nightly_dormancy_run,
+    "dormancy_spells": dormancy.dormancy_spells,
+    "reminder_effect": dormancy.reminder_effect,
+    "purge_unresponsive_accounts": dormancy.purge_unresponsive_accounts,
+    "report_pages_written": report.report_pages_written,
+    "inactive_reminder_campaign_outbox": reminders.inactive_reminder_campaign_outbox,
 }
 
-SQL = {**report_sql.SQL, **reminders_sql.SQL, **quality_sql.SQL, **incremental_sql.SQL}
+SQL = {**report_sql.SQL, **reminders_sql.SQL, **quality_sql.SQL, **incremental_sql.SQL,
+       **dormancy_sql.SQL}
 TABLES = ("profiles", "accounts", "notices", "reminder_requests", "mail_templates")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.columns import activity_label
 from lullwatch.operators import reactivation
-from lullwatch.plans import nightly, reminders
+from lullwatch.plans import dormancy, nightly, reminders, report
 from lullwatch.sources import schemas
 from lullwatch.sources.tables import load
 from lullwatch.sources.versions import finished, publish
@@ -69,3 +69,41 @@ def test_days_on_which_clocks_change(spark):
         assert str(reactivation.first_post_after(asked, posts).first()["first_post_after"]) == "2026-10-25 23:10:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_pages_are_replaced_together(spark, edge_dir, scratch):
+    pages = report.report_pages_written(spark, edge_dir, as_of="2024-05-31", size=2, out=scratch)
+    sizes = [row["count"] for row in pages.groupBy("page").count().orderBy("page").collect()]
+    assert len(sizes) > 1 and set(sizes[:-1]) == {2} and sizes[-1] in (1, 2)
+    # No account is inactive long before the first sign-up but those that never posted.
+    later = report.report_pages_written(spark, edge_dir, as_of="2000-01-01", size=50, out=scratch)
+    assert [row["latest_activity"] for row in later.collect()] == [None, None]
+    assert report.written_report_pages(spark, scratch).count() == 2
+
+
+def test_no_inactive_account_gives_no_pages(spark, edge_dir, scratch):
+    for name in ("profiles", "notices"):
+        spark.read.parquet(f"{edge_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{edge_dir}/accounts.parquet").where("false").write.parquet(f"{scratch}/accounts.parquet")
+    report.report_pages_written(spark, edge_dir, out=f"{scratch}/pages")
+    assert report.report_pages_written(spark, scratch, out=f"{scratch}/pages").count() == 0
+
+
+def test_campaign_needs_a_known_sender(spark, edge_dir, scratch):
+    with pytest.raises(ValueError, match="no account"):
+        reminders.inactive_reminder_campaign_outbox(spark, edge_dir, sender_id=12345, out=scratch)
+    assert not finished(spark, f"{scratch}/run_date=*")
+
+
+def test_second_purge_deletes_nothing(spark, edge_dir, scratch):
+    log = dormancy.purge_unresponsive_accounts(spark, edge_dir, out=f"{scratch}/purge")
+    gone = {row["id"] for row in log.collect()}
+    assert gone
+    version = finished(spark, f"{scratch}/purge")[0]
+    for name, key in (("profiles", "id"), ("accounts", "id"), ("notices", "profile_id")):
+        before, after = (spark.read.parquet(f"{folder}/{name}.parquet") for folder in (edge_dir, version))
+        assert after.columns == before.columns
+        assert before.where(~F.col(key).isin(gone)).exceptAll(after).isEmpty()
+        assert after.where(F.col(key).isin(gone)).isEmpty()
+    spark.read.parquet(f"{edge_dir}/reminder_requests.parquet").write.parquet(f"{version}/reminder_requests.parquet")
+    assert dormancy.purge_unresponsive_accounts(spark, version).count() == 0
