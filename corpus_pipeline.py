@@ -33,7 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return packing.pack(docs)
+    """Stored rows have no order, so the place of each document in the mix is worked out again."""
+    return packing.pack(docs, order=mixing.document_slots(docs))
 
 
 STAGES = [

@@ -98,14 +98,20 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
         (F.col("number") % block_rows).cast("int").alias("place"))
 
 
+def document_slots(docs: DataFrame, weights: Mapping[str, float] | None = None,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(doc_id, slot, place)`` once for each ``doc_id``: where it stands in the mix without repeats."""
+    return mixing_order(docs, weights, block_rows=block_rows).where("doc_id IS NOT NULL") \
+        .groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("at")).select("doc_id", "at.*")
+
+
 def in_mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All documents once, columns unchanged, sorted into the mix.
 
     Rows without a ``doc_id`` come last; rows that repeat one stand together.
     """
-    order = mixing_order(docs, weights, block_rows=block_rows).where("doc_id IS NOT NULL") \
-        .groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
+    order = document_slots(docs, weights, block_rows).select("doc_id", F.struct("slot", "place").alias("_at"))
     return docs.join(order, "doc_id", "left").orderBy(F.col("_at").asc_nulls_last()).select(docs.columns)
 
 

@@ -1,9 +1,10 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
 A document is its token ids and an end mark. It is cut into full sequences
-and a rest. The number of rests of each length decides, by cutting stock,
-which lengths share a sequence; the rests of each length are then numbered
-across the cluster and take the places in that order.
+and a rest. Where an order of the documents is wanted, such as a mix of
+sources, sequences follow it: the pieces are cut into parts along that order,
+and each part is packed by itself. The number of rests of each length in a part
+decides, by cutting stock, which lengths share a sequence.
 """
 
 from __future__ import annotations
@@ -11,22 +12,28 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.llm.cutting_stock import cutting_stock
-from lullwatch.llm.frames import number_within, read_table
+from lullwatch.llm.frames import read_table
 from lullwatch.sources.sinks import checkpoint
 
 SEQUENCE = 1024  # tokens in a sequence
 END = 0  # id that ends a document
 STEP = 8  # lengths are grouped in steps of so many tokens when patterns are sought
+PART_PIECES = 8000  # pieces packed together, about
+LEAST_PIECES, LEAST_PARTS = 500, 16  # a small corpus is cut finer, into so many parts at most
+RANGES = 8  # ranges of slots that are counted for each part
+SLOTS = 1 << 40  # places that documents without an order are shuffled over
+GOLDEN = 0.6180339887498949  # multiples of it are spread evenly between whole numbers
 RANKS = "byte_bpe_50k.tiktoken"  # vocabulary file, one token and its rank per line
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,39 +73,85 @@ def cut_documents(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> Da
         .mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
-def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored ``pieces`` with a ``length``.
+def arrange(lengths: np.ndarray, sequence: int = SEQUENCE, step: int = STEP) -> np.ndarray:
+    """The sequence, counted from 0, that each piece goes to; sequences follow the order of the pieces.
 
-    Only the number of pieces per length, at most ``sequence / step`` rows,
-    passes through Spark's driver.
+    Each pattern's sequences are spread evenly, and pieces of one length take
+    their places in order.
     """
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / step).cast("int"))
-    counts = {row["_size"]: row["count"] for row in sized.groupBy("_size").count().collect()}
-    places: dict[int, list[tuple[int, int, int, int]]] = {size: [] for size in counts}
-    filled, first = dict.fromkeys(counts, 0), 0
-    for pattern, times in cutting_stock(counts, sequence // step):
+    room = sequence // step
+    sizes = np.minimum(-(-lengths // step), room)
+    patterns = cutting_stock(Counter(sizes.tolist()), room)
+    kind = np.repeat(np.arange(len(patterns)), [times for _, times in patterns])
+    # Patterns start at different fractions of their distance, so that rare ones don't meet in one place.
+    moment = np.concatenate([(np.arange(times) + (i + 1) * GOLDEN % 1) / times for i, (_, times) in enumerate(patterns)])
+    kind = kind[np.argsort(moment, kind="stable")]
+    held = np.zeros((room + 1, len(patterns)), np.int64)
+    for i, (pattern, _) in enumerate(patterns):
         for size, n in pattern:
-            places[size].append((filled[size], filled[size] + n * times, first, n))
-            filled[size] += n * times
-        first += times
-    table = pieces.sparkSession.createDataFrame(
-        list(places.items()), "_size int, _places array<struct<start:long,end:long,first:long,n:long>>")
-    place = F.filter("_places", lambda x: (x["start"] <= F.col("_rank")) & (F.col("_rank") < x["end"]))[0]
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
-    return number_within(sized, ["_size"], ["doc_id", "start"], "_rank").join(table, "_size") \
-        .withColumn("_place", place) \
-        .withColumn("sequence_id", F.expr("_place.first + (_rank - _place.start) div _place.n")) \
-        .withColumn("offset", F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")) \
-        .drop("_size", "_rank", "_places", "_place")
-
-
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQUENCE) -> DataFrame:
+            held[size, i] = n
+    home = np.empty(len(lengths), np.int64)
+    for size in np.unique(sizes):
+        home[sizes == size] = np.repeat(np.arange(len(kind)), held[size, kind])
+    return home
+
+
+def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to stored ``pieces`` with a ``length``, and drop their ``slot``.
+
+    Sequences follow ``slot``, a number from 0. Pieces are cut by it into parts
+    of about ``PART_PIECES``, each packed by itself. Only the number of pieces
+    in ranges of slots, a few for each part, passes through Spark's driver.
+    """
+    count, last = pieces.agg(F.count("*"), F.max("slot")).first()
+    parts = max(count // PART_PIECES, min(LEAST_PARTS, count // LEAST_PIECES)) + 1
+    width = (last or 0) // (RANGES * parts) + 1
+    ranged = pieces.withColumn("_range", F.floor(F.col("slot") / width))
+    table, before = [], 0
+    for row in sorted(ranged.groupBy("_range").count().collect()):
+        table.append((row["_range"], before * parts // count))
+        before += row["count"]
+    spark, names = pieces.sparkSession, [name for name in pieces.columns if name != "slot"]
+
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(name, "ascending") for name in ("slot", "doc_id", "start")])
+        lengths = part["length"].to_numpy()
+        home = arrange(lengths, sequence, step)
+        order = np.lexsort((-lengths, home))
+        ends, first = np.cumsum(lengths[order]), np.r_[True, np.diff(home[order]) != 0]
+        begins = ends - lengths[order]
+        offset = np.empty(len(order), np.int64)
+        offset[order] = begins - begins[first][np.cumsum(first) - 1]
+        return part.select([*names, "_part"]).append_column("_sequence", pa.array(home)).append_column("offset", pa.array(offset))
+
+    schema = ", ".join(f"{name} long" for name in [*names, "_part", "_sequence", "offset"])
+    packed = checkpoint(ranged.join(spark.createDataFrame(table, "_range long, _part long"), "_range")
+                        .select(*names, "slot", "_part").groupBy("_part").applyInArrow(run, schema))
+    starts, first = [], 0
+    for part, size in sorted(packed.groupBy("_part").agg(F.max("_sequence") + 1).collect()):
+        starts.append((part, first))
+        first += size
+    return packed.join(spark.createDataFrame(starts, "_part long, _first long"), "_part") \
+        .select(*names, (F.col("_first") + F.col("_sequence")).alias("sequence_id"), "offset")
+
+
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQUENCE,
+         order: DataFrame | None = None) -> DataFrame:
     """One row per piece of a document, with its sequence and its offset there.
 
-    A NULL or empty text is its end mark alone. Rows that repeat a ``doc_id``
-    are packed as documents of their own. An empty table gives an empty result.
+    Sequences read by their number follow ``order``, which holds ``(doc_id,
+    slot)`` once for each document. Documents that it doesn't name, or all
+    without it, are shuffled. A NULL or empty text is its end mark alone. Rows
+    that repeat a ``doc_id`` are packed as documents of their own. An empty
+    table gives an empty result.
     """
-    return place_pieces(checkpoint(cut_documents(docs, read_ranks(tokenizer_dir), sequence)), sequence)
+    pieces = checkpoint(cut_documents(docs, read_ranks(tokenizer_dir), sequence))
+    shuffled = F.xxhash64("doc_id", "start", "ids_crc32")
+    if order is None:
+        return place_pieces(pieces.withColumn("slot", F.pmod(shuffled, F.lit(SLOTS))), sequence)
+    slots = (order.agg(F.max("slot")).first()[0] or 0) + 1
+    return place_pieces(checkpoint(pieces.join(order.select("doc_id", "slot"), "doc_id", "left").withColumn(
+        "slot", F.coalesce("slot", F.pmod(shuffled, F.lit(slots))))), sequence)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lullwatch.llm import packing
 from lullwatch.llm.cutting_stock import cutting_stock
 
@@ -42,3 +43,15 @@ def test_every_token_once(spark, odd_docs):
     filled = [sum(n for _, n in places) for places in sequences.values()]
     assert max(filled) <= 1024 and sum(filled) > 0.95 * 1024 * len(filled)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_sequences_follow_the_mix_of_sources(spark):
+    # Invented texts: one source has ten times the documents of the other, which are shorter.
+    rows = [(i, "some words " * (20 + i * 7 % 300 if i % 11 else 20 + i % 40), "rare" if i % 11 == 0 else "hot") for i in range(3300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").orderBy("sequence_id").collect()
+    assert len(packed) == 3300
+    rare = np.array([row["doc_id"] % 11 == 0 for row in packed])
+    # By the default weights 17 % of the mix is rare until that source runs out at 1,800 documents.
+    assert 0.13 < rare[:800].mean() < 0.21 and 0.13 < rare[800:1600].mean() < 0.21
+    assert rare[2400:].mean() < 0.01
