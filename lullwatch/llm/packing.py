@@ -29,6 +29,7 @@ from lullwatch.sources.sinks import checkpoint
 SEQUENCE = 1024  # tokens in a sequence
 END = 0  # id that ends a document
 STEP = 8  # lengths are grouped in steps of so many tokens when patterns are sought
+SHORT = 64  # pieces of fewer tokens fill the gaps by their exact length
 PART_PIECES = 8000  # pieces packed together, about
 LEAST_PIECES, LEAST_PARTS = 500, 16  # a small corpus is cut finer, into so many parts at most
 RANGES = 8  # ranges of slots that are counted for each part
@@ -76,24 +77,36 @@ def cut_documents(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> Da
 def arrange(lengths: np.ndarray, sequence: int = SEQUENCE, step: int = STEP) -> np.ndarray:
     """The sequence, counted from 0, that each piece goes to; sequences follow the order of the pieces.
 
-    Each pattern's sequences are spread evenly, and pieces of one length take
-    their places in order.
+    Patterns are sought for all but short pieces. Each pattern's sequences are
+    spread evenly, and pieces of one length take their places in order. Short
+    pieces then go, by their exact length, to the nearest sequence with room,
+    or to a new one if there is none.
     """
-    room = sequence // step
-    sizes = np.minimum(-(-lengths // step), room)
-    patterns = cutting_stock(Counter(sizes.tolist()), room)
-    kind = np.repeat(np.arange(len(patterns)), [times for _, times in patterns])
+    room, short = sequence // step, lengths < SHORT
+    sizes = np.where(short, 0, np.minimum(-(-lengths // step), room))
+    patterns = cutting_stock(Counter(sizes[~short].tolist()), room)
+    kind = np.repeat(np.arange(len(patterns)), np.array([times for _, times in patterns], np.int64))
     # Patterns start at different fractions of their distance, so that rare ones don't meet in one place.
-    moment = np.concatenate([(np.arange(times) + (i + 1) * GOLDEN % 1) / times for i, (_, times) in enumerate(patterns)])
-    kind = kind[np.argsort(moment, kind="stable")]
+    moment = np.concatenate([np.empty(0), *((np.arange(times) + (i + 1) * GOLDEN % 1) / times
+                                            for i, (_, times) in enumerate(patterns))])
+    order = np.argsort(moment, kind="stable")
+    kind, moment = kind[order], moment[order]
     held = np.zeros((room + 1, len(patterns)), np.int64)
     for i, (pattern, _) in enumerate(patterns):
         for size, n in pattern:
             held[size, i] = n
     home = np.empty(len(lengths), np.int64)
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[~short]):
         home[sizes == size] = np.repeat(np.arange(len(kind)), held[size, kind])
-    return home
+    free = sequence - np.bincount(home[~short], lengths[~short], len(kind)).astype(np.int64)
+    for i in np.flatnonzero(short):
+        fits = np.flatnonzero(free >= lengths[i])
+        if len(fits):
+            home[i] = fits[np.abs(moment[fits] - i / len(lengths)).argmin()]
+        else:
+            home[i], free, moment = len(free), np.append(free, sequence), np.append(moment, i / len(lengths))
+        free[home[i]] -= lengths[i]
+    return np.argsort(np.argsort(moment, kind="stable"))[home]
 
 
 def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:

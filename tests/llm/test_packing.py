@@ -55,3 +55,10 @@ def test_sequences_follow_the_mix_of_sources(spark):
     # By the default weights 17 % of the mix is rare until that source runs out at 1,800 documents.
     assert 0.13 < rare[:800].mean() < 0.21 and 0.13 < rare[800:1600].mean() < 0.21
     assert rare[2400:].mean() < 0.01
+
+
+def test_short_pieces_fill_sequences():
+    for length in (1, 9, 63):
+        home = packing.arrange(np.full(3000, length))
+        assert np.bincount(home).max() == 1024 // length
+        assert home.max() + 1 == -(-3000 // (1024 // length))
