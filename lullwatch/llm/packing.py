@@ -10,6 +10,7 @@ decides, by cutting stock, which lengths share a sequence.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -36,34 +37,39 @@ RANGES = 8  # ranges of slots that are counted for each part
 SLOTS = 1 << 40  # places that documents without an order are shuffled over
 GOLDEN = 0.6180339887498949  # multiples of it are spread evenly between whole numbers
 RANKS = "byte_bpe_50k.tiktoken"  # vocabulary file, one token and its rank per line
+TOKENIZER = "byte_bpe_50k.json"  # the tokenizer's description, which names tokens outside the vocabulary
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-pair encoding from the content of a rank file; each process builds it once."""
+def encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    """Byte-pair encoding from a rank file's content and added tokens; each process builds it once."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def read_ranks(tokenizer_dir: str | None = None) -> bytes:
-    """The rank file in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        return file.read()
+def read_vocabulary(tokenizer_dir: str | None = None) -> tuple[bytes, tuple[tuple[str, int], ...]]:
+    """Rank file and added tokens in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS), "rb") as file:
+        ranks = file.read()
+    with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+        return ranks, tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
 
 
-def cut_documents(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: tuple[bytes, tuple[tuple[str, int], ...]],
+                  sequence: int = SEQUENCE) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)``: the pieces of every tokenized document."""
-    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
+    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(shipped.value).encode_ordinary
+        encode = encoding(*shipped.value).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END], "<u4")
                 rows += [(doc_id, at, len(part), zlib.crc32(part.tobytes()), len(ids))
                          for at in range(0, len(ids), sequence) for part in (ids[at:at + sequence],)]
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +164,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQU
     that repeat a ``doc_id`` are packed as documents of their own. An empty
     table gives an empty result.
     """
-    pieces = checkpoint(cut_documents(docs, read_ranks(tokenizer_dir), sequence))
+    pieces = checkpoint(cut_documents(docs, read_vocabulary(tokenizer_dir), sequence))
     shuffled = F.xxhash64("doc_id", "start", "ids_crc32")
     if order is None:
         return place_pieces(pieces.withColumn("slot", F.pmod(shuffled, F.lit(SLOTS))), sequence)

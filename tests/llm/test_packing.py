@@ -24,7 +24,9 @@ def test_patterns_hold_every_piece_with_little_waste():
 
 def test_every_token_once(spark, odd_docs):
     more = spark.createDataFrame([(1000 + i, "some words " * i, "en", "a", 0) for i in range(300)], odd_docs.schema)
-    docs = odd_docs.unionByName(more)
+    # Made up for the test: a document that holds the text of an added token.
+    marked = spark.createDataFrame([(2000, "before <|endoftext|> after<|endoftext|>", "en", "a", 0)], odd_docs.schema)
+    docs = odd_docs.unionByName(more).unionByName(marked)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {r["doc_id"]: np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0], "<u4") for r in docs.collect()}
     covered, sequences = defaultdict(list), defaultdict(list)
