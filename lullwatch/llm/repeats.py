@@ -9,7 +9,9 @@ stretch of ``GRAM`` bytes in it with the smallest hash, so equal strings have eq
 anchors at the same place. Neighbouring strings with one anchor form a
 piece. Where pieces are equal as a whole, the first stands for all. Where
 pieces share an anchor but differ, they go to a shard, and a suffix array over
-the shard's pieces finds the strings they have in common.
+the shard's pieces finds the strings they have in common. An anchor with very
+many different pieces, such as a frequent line in changing surroundings, has no
+shard: the single strings of its pieces are compared by hash, across all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ LENGTH = 100  # bytes in a string
 GRAM = 32  # bytes in an anchor, a power of two
 CHUNK = 1 << 20  # bytes of text hashed at a time
 SHARD_PIECES = 20_000  # pieces in a shard, about
+FREQUENT = 5_000  # different pieces at one anchor from which their strings are compared one by one
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)  # a random number for each byte
 PIECE = "doc_id long, start long, strings long, anchor long, content long, known boolean, route long"
@@ -39,6 +42,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def stretch_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each stretch from ``start`` to ``end`` of a text given as ``CODES``, wherever it stands."""
+    powers = np.cumprod(np.full(len(codes), FACTOR))
+    sums = np.r_[np.uint64(0), np.cumsum(codes * powers)]
+    back = np.cumprod(np.full(len(codes), np.uint64(pow(int(FACTOR), -1, 1 << 64))))
+    return _mix((sums[end] - sums[start]) * back[start])
+
+
 def pieces_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, number of strings, hash of the anchor, and hash of the content of each piece.
 
@@ -66,11 +77,8 @@ def pieces_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     count = np.diff(np.r_[start, n])
     start, count = start[whole[start]], count[whole[start]]
     anchor = anchor[start]
-    powers = np.cumprod(np.full(len(text), FACTOR))
-    sums = np.r_[np.uint64(0), np.cumsum(codes * powers)]
-    back = np.cumprod(np.full(len(text), np.uint64(pow(int(FACTOR), -1, 1 << 64))))
-    content = (sums[start + count + LENGTH - 1] - sums[start]) * back[start]
-    content = _mix(_mix(content) + count.astype(np.uint64) * FACTOR + (anchor - start).astype(np.uint64))
+    content = stretch_hashes(codes, start, start + count + LENGTH - 1)
+    content = _mix(content + count.astype(np.uint64) * FACTOR + (anchor - start).astype(np.uint64))
     return start, count, gram[anchor].view(np.int64), content.view(np.int64)
 
 
@@ -148,8 +156,40 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
         .mapInArrow(run, "doc_id long, start long, strings long, anchor long, known boolean")
 
 
-def search_shards(docs: DataFrame, varied: DataFrame) -> DataFrame:
-    """``(doc_id, start, strings)``: runs of strings in ``varied`` pieces that also start earlier."""
+def deal_shards(varied: DataFrame) -> DataFrame:
+    """Add ``shard`` to stored pieces; it is NULL for those of frequent anchors."""
+    shards = varied.count() // SHARD_PIECES + 1
+    frequent = varied.groupBy("anchor").count().where(F.col("count") >= FREQUENT).select("anchor", F.lit(True).alias("_frequent"))
+    return varied.join(F.broadcast(frequent), "anchor", "left") \
+        .withColumn("shard", F.when(F.col("_frequent").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(shards)))).drop("_frequent")
+
+
+def compare_strings(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``(doc_id, start, strings)``: single strings in ``pieces`` that also start earlier in one with the same anchor."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, data, wanted in zip(*(batch.column(name) for name in ("doc_id", "data", "wanted"))):
+                data, (start, strings, anchor) = data.as_py(), (x.to_numpy() for x in wanted.values.flatten())
+                parts = [data[at:at + n + LENGTH - 1] for at, n in zip(start.tolist(), strings.tolist())]
+                sizes = np.array([len(part) for part in parts])
+                count = np.maximum(sizes - LENGTH + 1, 0)
+                inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                begin = np.repeat(np.cumsum(sizes) - sizes, count) + inside
+                content = stretch_hashes(CODES[np.frombuffer(b"".join(parts), np.uint8)], begin, begin + LENGTH)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (np.repeat(anchor, count), content.view(np.int64),
+                                           np.full(len(inside), doc_id.as_py()), np.repeat(start, count) + inside)],
+                    ["anchor", "content", "doc_id", "start"])
+
+    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("wanted"))
+    strings = stored(docs.join(wanted, "doc_id").mapInArrow(cut, "anchor long, content long, doc_id long, start long"), "strings")
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return strings.join(first, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
+
+
+def search_shards(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``(doc_id, start, strings)``: runs of strings in ``pieces`` that also start earlier in their ``shard``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, data, wanted in zip(*(batch.column(name) for name in ("doc_id", "data", "wanted"))):
@@ -179,9 +219,7 @@ def search_shards(docs: DataFrame, varied: DataFrame) -> DataFrame:
         return pa.table([ids[first], at[first], np.bincount(run, minlength=len(first) + 1)[1:].astype(np.int64)],
                         ["doc_id", "start", "strings"])
 
-    shards = varied.count() // SHARD_PIECES + 1
-    wanted = varied.groupBy("doc_id").agg(F.collect_list(
-        F.struct("start", "strings", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))).alias("wanted"))
+    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "shard")).alias("wanted"))
     return docs.join(wanted, "doc_id").mapInArrow(cut, "shard long, doc_id long, start long, data binary") \
         .groupBy("shard").applyInArrow(search, "doc_id long, start long, strings long")
 
@@ -213,8 +251,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     types = [pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     compared = stored(compare_pieces(find_pieces(texts.where("doc_id IS NOT NULL"))), "repeats")
+    varied = deal_shards(compared.where("NOT known"))
     repeated = compared.where("known").select("doc_id", "start", "strings") \
-        .unionByName(search_shards(texts, compared.where("NOT known")))
+        .unionByName(search_shards(texts, varied.where("shard IS NOT NULL"))) \
+        .unionByName(compare_strings(texts, varied.where("shard IS NULL")))
     runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     return texts.join(runs, "doc_id", "left").mapInArrow(
         run, "doc_id long, kept binary, kept_sha256 string, n_bytes long, n_removed long, n_spans long")

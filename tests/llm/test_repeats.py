@@ -42,7 +42,9 @@ def test_suffix_array(letters):
     assert [data[i:i + 100] for i in order] == sorted(data[i:i + 100] for i in range(700))
 
 
-def test_against_all_strings(spark):
+@pytest.mark.parametrize("frequent", [repeats.FREQUENT, 6, 1])
+def test_against_all_strings(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     given = texts()
     docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(given)], "doc_id long, text string, start int").repartition(3)
     found = {row["doc_id"]: row for row in repeats.without_repeats(docs).collect()}
@@ -54,3 +56,16 @@ def test_against_all_strings(spark):
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert row["kept"] == kept and row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_shard_takes_a_frequent_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 50)
+    monkeypatch.setattr(repeats, "SHARD_PIECES", 50)
+    # Invented texts: one line of 54 bytes between different words.
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefgh ", k=80))
+    docs = spark.createDataFrame([(i, (word() + PASSAGE[:54] + word()).encode()) for i in range(1000)], "doc_id long, data binary")
+    varied = repeats.compare_pieces(repeats.find_pieces(docs)).where("NOT known").localCheckpoint()
+    assert varied.groupBy("anchor").count().agg({"count": "max"}).first()[0] > 150
+    shards = repeats.deal_shards(varied).where("shard IS NOT NULL").groupBy("shard").count().collect()
+    assert all(row["count"] < 150 for row in shards)
