@@ -27,13 +27,14 @@ STEM = range(4, 10)  # letters of a learned word beginning
 MIN_DOCS = 4  # toxic documents that must hold it
 PURITY = 0.9  # share of toxic documents among those that hold it, each class weighted alike
 MAX_STEMS = 5000  # size of the lexicon
-THREAT_WEIGHT = 4.0
+THREAT_WEIGHT = 12.0
+AIMED = 5.0  # an insult aimed at somebody weighs so many times one without a target
 
 # Words that give a clause its meaning, in English, German, French and Spanish.
 WORDS = {
     "threat": "kill hurt destroy murder töten umbringen vernichten tuer détruire frapper matar destruir golpear",
     "target": "you your he she they du dich dir ihr euch tu toi vous tú ti usted ustedes",
-    "denial": "not never isn't aren't nicht nie kein keine jamais nunca jamás",
+    "denial": "not never isn aren nicht nie kein keine jamais nunca jamás",
     "report": "said says wrote quoted called sagte schrieb nannte disait écrivait dijo escribió llamó",
 }
 SYMBOLS = ("insult", "attack", "other", *WORDS)
@@ -49,13 +50,13 @@ def threats(span: int = 3) -> Table:
     return table | {(state, "threat"): (span, "threat", 1.0) for state in range(span + 1)}
 
 
-def context(cue: str, factor: float, span: int | None = None) -> Table:
-    """Multiplies insults and attacks by ``factor`` within ``span`` words after ``cue``, or to the clause's end."""
+def context(cue: str, factor: float, span: int | None = None, raised: tuple[str, ...] = ("insult", "attack")) -> Table:
+    """Multiplies what ``raised`` names by ``factor`` within ``span`` words after ``cue``, or to the clause's end."""
     last = span or 1
     table = {}
     for state, read in product(range(last + 1), SYMBOLS):
         after = last if read == cue else state if span is None else max(state - 1, 0)
-        table[state, read] = (after, read, factor if state and read in ("insult", "attack") else 1.0)
+        table[state, read] = (after, read, factor if state and read in raised else 1.0)
     return table
 
 
@@ -72,7 +73,7 @@ def compose(first: Table, second: Table) -> Table:
 
 def clause_machine() -> Table:
     machine = threats()
-    for part in (context("target", 1.5, span=3), context("denial", 0.5, span=2), context("report", 0.5)):
+    for part in (context("target", AIMED, span=3, raised=("insult",)), context("denial", 0.5, span=2), context("report", 0.5)):
         machine = compose(machine, part)
     return machine
 
@@ -97,25 +98,28 @@ class Scorer:
         return ("insult", weight) if weight else (self.kinds.get(word, "other"), THREAT_WEIGHT)
 
     def weigh(self, text: str) -> float:
-        """Total weight of the insults and threats in all clauses."""
+        """Total weight of all clauses; each counts as the strongest insult or threat in it."""
         text, total = text.lower(), 0.0
         if not len(self.finder) or not self.starts_word(text):
             return total
         for clause in re.split(r"[.!?;\n]+", text):
             if self.starts_word(clause):
-                state = 0
-                for word in re.findall(r"[^\W\d_]+(?:'[^\W\d_]+)?", clause):
+                state, strongest = 0, 0.0
+                for word in re.findall(r"[^\W\d_]+", clause):
                     read, weight = self.symbol(word)
                     state, written, factor = self.machine[state, read]
                     if written in ("insult", "attack"):
-                        total += factor * weight
+                        strongest = max(strongest, factor * weight)
+                total += strongest
         return total
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Word beginnings that set toxic documents apart, with the logarithm of their odds.
 
-    A longer beginning is left out where a shorter one says as much.
+    Of beginnings that the same numbers of documents hold, the longest stays, so
+    that harmless words don't begin like it. Otherwise a longer beginning is
+    left out where a shorter one says as much.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = F.flatten(F.transform(words, lambda w: F.transform(
@@ -127,10 +131,12 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     other = (F.col("good") + 1) / clean
     found = held.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")) \
         .where((F.col("bad") >= MIN_DOCS) & (rate / (rate + other) >= PURITY)) \
-        .select("stem", F.log(rate / other).alias("weight"), "bad") \
-        .orderBy(F.desc("bad"), F.desc("weight"), "stem").limit(MAX_STEMS).collect()
+        .select("stem", F.log(rate / other).alias("weight"), "bad", "good") \
+        .orderBy(F.desc("bad"), F.desc("weight"), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect()
+    held_by = {row["stem"]: (row["bad"], row["good"]) for row in found}
+    extended = {stem[:n] for stem in held_by for n in range(STEM.start, len(stem)) if held_by.get(stem[:n]) == held_by[stem]}
     lexicon: dict[str, float] = {}
-    for row in sorted(found, key=lambda row: (len(row["stem"]), row["stem"])):
+    for row in sorted((row for row in found if row["stem"] not in extended), key=lambda row: (len(row["stem"]), row["stem"])):
         shorter = max((lexicon.get(row["stem"][:n], 0.0) for n in STEM), default=0.0)
         if row["weight"] > shorter + 0.5:
             lexicon[row["stem"]] = row["weight"]

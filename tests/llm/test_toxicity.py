@@ -15,6 +15,16 @@ def test_context_changes_the_weight():
     assert scorer.weigh("") == scorer.weigh("nothing wrong") == 0
 
 
+def test_harmless_words_and_elisions(spark):
+    # Invented texts with insults, made up for the test.
+    rows = [(1, f"a pathetic idiot number {i}") for i in range(8)] + [(0, f"a friendly text number {i}") for i in range(40)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"))
+    assert set(lexicon) == {"pathetic", "idiot"}
+    scorer = toxicity.Scorer(lexicon)
+    assert scorer.weigh("pathology of a path") == 0 < scorer.weigh("voilà l'idiot")
+    assert scorer.weigh("you idiot") > 3 * scorer.weigh("an idiot") == 3 * scorer.weigh("an idiot, idiot")
+
+
 def test_held_out_accuracy(spark, data_dir, odd_docs):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
