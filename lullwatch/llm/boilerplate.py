@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from lullwatch.llm.frames import read_table, stored
 
 MAX_RATIO = 0.05  # a line on a larger share of a site's pages is boilerplate
+WHITE = " \t\r\x0b\x0c"  # a line of nothing else is blank
 MIN_PAGES = 5  # a line on fewer pages never is, however small the site
 
 
 def _line_hashes(text: Column) -> Column:
     """Hashes of the different lines that aren't blank."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
@@ -39,11 +40,11 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
+                     min_pages: int = MIN_PAGES, keep_first: bool = False) -> DataFrame:
     """``docs`` without boilerplate lines, plus ``dropped_lines``, their number in each document.
 
-    The page with the smallest ``doc_id`` keeps the line, so each text stays
-    in the corpus once even if a site consists of copies. All documents are
+    With ``keep_first``, the page with the smallest ``doc_id`` keeps the line, so
+    each text stays in the corpus once even if a site consists of copies. All documents are
     returned, also those left empty. NULL texts stay NULL; documents without
     a site count as one site; an empty table gives an empty result.
     """
@@ -52,7 +53,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
     lines = F.split("text", "\n")
     first = lambda line: F.element_at("_common", F.xxhash64(line))
     kept = F.when(F.col("_common").isNull(), lines) \
-        .otherwise(F.filter(lines, lambda line: first(line).isNull() | (first(line) == F.col("doc_id"))))
+        .otherwise(F.filter(lines, lambda line: first(line).isNull() | (F.lit(keep_first) & (first(line) == F.col("doc_id")))))
     return docs.join(common, F.col(site).eqNullSafe(F.col("_site")), "left") \
         .withColumn("_kept", kept) \
         .withColumn("dropped_lines", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0))) \

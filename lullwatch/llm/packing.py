@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,34 +43,48 @@ TOKENIZER = "byte_bpe_50k.json"  # the tokenizer's description, which names toke
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+Vocabulary = tuple[bytes, str]  # content of the rank file and of the tokenizer's description
+
+
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
-    """Byte-pair encoding from a rank file's content and added tokens; each process builds it once."""
+def encoding(ranks: bytes, description: str) -> tiktoken.Encoding:
+    """Byte-pair encoding from a rank file and the tokens added to it; each process builds it once."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=dict(added),
+    return tiktoken.Encoding("corpus", pat_str=SPLIT,
+                             special_tokens={token["content"]: token["id"] for token in json.loads(description)["added_tokens"]},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def read_vocabulary(tokenizer_dir: str | None = None) -> tuple[bytes, tuple[tuple[str, int], ...]]:
-    """Rank file and added tokens in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
+described = lru_cache(maxsize=2)(Tokenizer.from_str)
+
+
+def encode(text: str, vocabulary: Vocabulary) -> list[int]:
+    """Token ids of any text.
+
+    The fast encoder can't split very long runs of white space; the slower one, which gives the same ids, can.
+    """
+    try:
+        return encoding(*vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return described(vocabulary[1]).encode(text, add_special_tokens=False).ids
+
+
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, RANKS), "rb") as file:
-        ranks = file.read()
-    with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
-        return ranks, tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+    with open(os.path.join(folder, RANKS), "rb") as ranks, open(os.path.join(folder, TOKENIZER), encoding="utf-8") as description:
+        return ranks.read(), description.read()
 
 
-def cut_documents(docs: DataFrame, vocabulary: tuple[bytes, tuple[tuple[str, int], ...]],
-                  sequence: int = SEQUENCE) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: Vocabulary, sequence: int = SEQUENCE) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)``: the pieces of every tokenized document."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(*shipped.value).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*encode(text.as_py() or "", shipped.value), END], "<u4")
                 rows += [(doc_id, at, len(part), zlib.crc32(part.tobytes()), len(ids))
                          for at in range(0, len(ids), sequence) for part in (ids[at:at + sequence],)]
             yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.llm.frames import connected_components, read_table
+from lullwatch.llm.frames import connected_components, read_table, stored
 from lullwatch.sources.sinks import checkpoint
 
 SHINGLE_WORDS = 3
@@ -48,15 +48,16 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)`` for every document, the fingerprint as a signed long."""
+    """``(doc_id, bits, text_hash)`` for every document, the fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "bits"])
+                [batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64)), batch.column(2)],
+                ["doc_id", "bits", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")) \
-        .mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text")) \
+        .mapInArrow(run, "doc_id long, bits long, text_hash long")
 
 
 def block_masks(max_bits: int = MAX_BITS, spare: int = SPARE_BLOCKS) -> list[int]:
@@ -112,7 +113,7 @@ def close_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, bits, component_id)``: each document with the smallest ``doc_id`` of its group.
+    """``(doc_id, bits, text_hash, component_id)``: each document with the smallest ``doc_id`` of its group.
 
     Documents without words share the fingerprint 0 and so form one group.
     Rows that repeat a ``doc_id`` are all returned; a NULL ``doc_id`` joins the
@@ -123,13 +124,33 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     joined = connected_components(close_links(first.where("id IS NOT NULL"), max_bits))
     groups = first.join(joined, F.col("id") == F.col("node"), "left") \
         .select("bits", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(groups, "bits").select("doc_id", "bits", "text_hash", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates of a smaller ``doc_id``; columns are unchanged."""
-    copies = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, that with the smallest ``doc_id``; columns are unchanged.
+
+    Of rows that share this ``doc_id``, or where all are NULL, one stays too.
+    """
+    found = near_duplicates(docs, shingle, max_bits)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    # Groups are told apart by the fingerprint where they have no id.
+    group = [F.col("component_id").alias("group"), F.when(F.col("component_id").isNull(), F.col("bits")).alias("bits")]
+    copies = found.groupBy(*group, row.alias("row")).agg(F.count("*").alias("times"))
+    first = copies.groupBy("group", "bits").agg(F.min("row").alias("first"))
+    same = F.col("c.group").eqNullSafe(F.col("f.group")) & F.col("c.bits").eqNullSafe(F.col("f.bits"))
+    judged = stored(copies.alias("c").join(first.alias("f"), same)
+                    .select("row.doc_id", "row.text_hash", "times", (F.col("row") == F.col("first")).alias("stays")), "near-duplicates")
+
+    def those(wanted: DataFrame, how: str) -> DataFrame:
+        wanted = wanted.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), how)
+
+    kept = those(judged.where("NOT stays OR times > 1"), "left_anti")
+    repeated = judged.where("stays AND times > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(those(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(docs.columns)
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:

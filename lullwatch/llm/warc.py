@@ -29,6 +29,7 @@ from lullwatch.sources.sinks import checkpoint, fresh_dir
 
 MIN_REVISIT = 100  # smaller payloads are always stored
 RANGE_BYTES = 4 << 20  # bytes of an archive per reader task
+READ_TASKS = 20_000  # tasks that read archives at most; each may get several ranges
 READ_BYTES = 1 << 18
 BATCH_ROWS = 64  # records handed on at a time
 MAGIC = b"\x1f\x8b\x08"
@@ -48,13 +49,13 @@ def with_first_copies(pages: DataFrame) -> DataFrame:
     return found.join(first, "digest", "left").withColumn("first", F.coalesce("first", "id"))
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, first: int) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, first: int | None) -> bytes:
     """One record as a gzip member. A revisit keeps the headers of the answer only."""
     kind = "response" if first == page else "revisit"
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = answer + payload if kind == "response" else answer
     headers = {
-        "WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Date": DATE,
+        "WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Date": DATE,
         "WARC-Target-URI": quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http; msgtype=response",
         **({"WARC-Refers-To": f"<urn:page:{first}>",
@@ -143,7 +144,7 @@ def parse(content: bytes) -> dict:
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     answer, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    page = lambda name: int(number) if (number := fields.get(name, "").strip("<>").rpartition(":")[2]) else None
     stored = fields["WARC-Type"] == "response"
     return {"id": page("WARC-Record-ID"), "type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
             "payload_bytes": len(payload) if stored else int(answer.rpartition(b": ")[2]),
@@ -167,13 +168,16 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
     ranges = archives.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1,
                                                           F.lit(range_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(run, RECORDS)
+    # With a number of its own, Spark doesn't merge these few small rows into one task.
+    tasks = min(READ_TASKS, max(1, ranges.count()))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Archive every page, read the archives back, and tell what each record holds.
 
-    A NULL page is archived as an empty one.
+    A NULL page is archived as an empty one. Rows with a NULL ``page_id`` get
+    records without an id, and rows that repeat one get a record each.
     """
     pages = read_table(spark, tables, "pages").select(
         F.col("page_id").cast("long").alias("id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))

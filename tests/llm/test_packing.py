@@ -59,6 +59,23 @@ def test_sequences_follow_the_mix_of_sources(spark):
     assert rare[2400:].mean() < 0.01
 
 
+def test_long_runs_of_white_space(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = packing.read_vocabulary()
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 1_000_000 + "b"):
+        assert packing.encode(text, vocabulary) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_whole_pipeline_on_odd_documents(spark, odd_docs, tmp_path):
+    # Made-up texts: good prose of many words, one with a very long run of white space, and a copy of it.
+    prose = lambda seed: " ".join(f"w{(i * seed) % 9973}" for i in range(1, 200))
+    rows = [(1000 + i, prose(i + 2), "en", "ab"[i % 2], 0) for i in range(40)]
+    rows += [(i, prose(99) + " " * 1_000_000 + prose(101), "en", "a", 0) for i in (2000, 2001)]
+    odd_docs.unionByName(spark.createDataFrame(rows, odd_docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row["doc_id"] for row in packed} >= {*range(1000, 1040), 2000} and 2001 not in {row["doc_id"] for row in packed}
+
+
 def test_short_pieces_fill_sequences():
     for length in (1, 9, 63):
         home = packing.arrange(np.full(3000, length))

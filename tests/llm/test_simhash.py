@@ -39,3 +39,10 @@ def test_large_buckets_are_split(spark, monkeypatch):
     links = simhash.close_links(marks, 1)
     from lullwatch.llm.frames import connected_components
     assert {r["component"] for r in connected_components(links).collect()} == {0}
+
+
+def test_one_row_of_each_group_stays_with_repeated_or_missing_ids(spark):
+    a, b, c = ("".join(f"{word}{i} " for i in range(50)) for word in ("alpha", "beta", "gamma"))
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, c), (None, c), (None, a), (7, None), (None, None), (1, a)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((tuple(row) for row in kept), key=repr) == sorted([(1, a), (5, b), (None, c), (7, None)], key=repr)
