@@ -18,7 +18,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    cleaned = boilerplate.drop_boilerplate(docs)
+    """One page of a site keeps each line, as a site may consist of copies of a good text."""
+    cleaned = boilerplate.drop_boilerplate(docs, keep_first=True)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
