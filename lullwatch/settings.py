@@ -21,3 +21,5 @@ LATE_AFTER_SECONDS = 86_400
 RESPONSE_DAYS = 30
 # Account that sends campaign reminders (the site's moderator).
 CAMPAIGN_SENDER = 1
+# Mails that one mail domain gets on a day at most.
+DAILY_LIMIT = 100

@@ -9,7 +9,7 @@ they become visible together. Older versions are kept; nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +22,21 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], *folder_columns: str) -> str:
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], *folder_columns: str,
+            check: Callable[[str], None] | None = None) -> str:
     """Write ``tables`` as the next version of ``folder`` and return the version's path.
 
     Each value of ``folder_columns`` gets a folder of its own in every table.
+    ``check`` gets the version's path once all is written; if it raises, the
+    version stays unfinished, so nobody reads it.
     """
     earlier = _matching(spark, f"{folder}/version-*")
     number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 1
     version = f"{folder}/version-{number:08d}"
     for name, rows in tables.items():
         rows.write.partitionBy(*folder_columns).parquet(f"{version}/{name}")
+    if check:
+        check(version)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/{MARKER}")
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
     return version

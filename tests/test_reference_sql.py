@@ -6,9 +6,11 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
-from lullwatch.plans import (dormancy, dormancy_sql, estimates, incremental, incremental_sql, nightly, quality, quality_sql,
-                             reminders, reminders_sql, report, report_sql)
+from lullwatch.plans import (dormancy, dormancy_sql, estimates, history, history_sql, incremental, incremental_sql, nightly,
+                             outreach, quality, quality_sql, reminders, reminders_sql, report, report_sql)
+from lullwatch.streaming import alerts as alert_streams
 from lullwatch.streaming import notices as notice_streams
 from lullwatch.streaming import requests as request_streams
 
@@ -61,17 +63,23 @@ JOBS = {
     "purge_unresponsive_accounts": dormancy.purge_unresponsive_accounts,
     "report_pages_written": report.report_pages_written,
     "inactive_reminder_campaign_outbox": reminders.inactive_reminder_campaign_outbox,
+    "account_survival": history.account_survival,
+    "inactive_account_backups": history.inactive_account_backups,
+    "reminder_send_plan": outreach.reminder_send_plan,
+    "inactivity_alert_stream": alert_streams.inactivity_alert_stream,
 }
 
 SQL = {**report_sql.SQL, **reminders_sql.SQL, **quality_sql.SQL, **incremental_sql.SQL,
-       **dormancy_sql.SQL}
+       **dormancy_sql.SQL, **history_sql.SQL}
 TABLES = ("profiles", "accounts", "notices", "reminder_requests", "mail_templates")
 
 
 def normalized(rows):
     def cell(v):
-        if isinstance(v, dict):
-            return tuple(sorted(v.items()))
+        if isinstance(v, (dict, Row)):
+            return tuple(sorted((v if isinstance(v, dict) else v.asDict()).items()))
+        if isinstance(v, list):
+            return [cell(x) for x in v]
         if isinstance(v, float):
             return round(v, 6)
         return v
