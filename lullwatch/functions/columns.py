@@ -67,14 +67,6 @@ def inactivity_cutoff(months: int, as_of) -> Column:
     return F.add_months(F.lit(as_date(as_of)), -int(months)).cast("timestamp_ntz")
 
 
-def month_cutoff(t: Column, months: int = DEFAULT_MONTHS) -> Column:
-    """``t`` minus ``months`` calendar months, for a TIMESTAMP_NTZ column ``t``.
-
-    Subtracting a year-month interval clamps the day like ``add_months``.
-    """
-    return t - F.make_ym_interval(F.lit(0), F.lit(int(months)))
-
-
 def has_email(email: Column) -> Column:
     """True when an email is present: not NULL, ``''`` or ``'0'``; no trimming."""
     return F.coalesce(~email.isin("", "0"), F.lit(False))

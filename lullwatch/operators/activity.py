@@ -67,9 +67,6 @@ def local_profile_activity(profiles: DataFrame, accounts: DataFrame,
     return attach_activity(local_profiles(profiles, accounts), latest)
 
 
-with_latest_activity = local_profile_activity
-
-
 def latest_before(notices: DataFrame, instants: dict[str, dt.datetime]) -> DataFrame:
     """Per author, the latest ``created`` strictly before each named instant.
 

@@ -107,7 +107,7 @@ def area_under_roc(predictions: DataFrame, label: str = "label") -> float:
 
 
 def dormancy_risk(local_accounts: DataFrame, notices: DataFrame, as_of: dt.date,
-                  months: int = 3) -> tuple[DataFrame, float]:
+                  months: int = 3) -> tuple[DataFrame, DataFrame]:
     """Risk that each currently active local account goes inactive within ``months``.
 
     Training rows: accounts active at ``t0 = as_of - months``, with features
@@ -116,13 +116,13 @@ def dormancy_risk(local_accounts: DataFrame, notices: DataFrame, as_of: dt.date,
     rows: accounts active at ``as_of`` as the inactivity report counts them
     (future-dated notices included), with features known at ``as_of``.
     ``local_accounts`` has ``id`` and the account's ``created``. Returns the
-    scores and the held-out area under the ROC curve.
+    scores and the predictions for the accounts held out.
     """
     now = dt.datetime.combine(as_of, dt.time())
     t0 = dt.datetime.combine(_months_before(as_of, months), dt.time())
     back = dt.datetime.combine(_months_before(t0.date(), months), dt.time())
     feats = activity_features(notices, {"then": t0, "now": now})
-    # Fitting, evaluation and scoring each pass over the features: store them once.
+    # Fitting and scoring each pass over the features: store them once.
     base = checkpoint(local_accounts.join(feats.withColumnRenamed("profile_id", "id"), "id", "left"))
 
     train = base.where(F.col("then_last") >= ntz(back)).select(
@@ -130,14 +130,13 @@ def dormancy_risk(local_accounts: DataFrame, notices: DataFrame, as_of: dt.date,
         (F.coalesce(F.col("now_last"), F.col("then_last")) < ntz(t0)).cast("double").alias("label"))
     held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     model = logistic_pipeline(RISK_FEATURES).fit(train.where(~held_out))
-    auc = area_under_roc(model.transform(train.where(held_out)))
 
     current = base.where(F.col("latest_activity") >= ntz(t0)).select(
         "id", *feature_columns(base, "now", now, F.col("created")),
         F.coalesce("now_posts90", F.lit(0)).alias("posts90"))
     scored = model.transform(current).select(
         "id", probability_of_one().alias("risk"), "days_since_post", "posts90")
-    return scored, auc
+    return scored, model.transform(train.where(held_out))
 
 
 def _months_before(day: dt.date, months: int) -> dt.date:
@@ -207,7 +206,7 @@ def response_features(queued: DataFrame, notices: DataFrame, accounts: DataFrame
 
 
 def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetime,
-                      horizon_days: int = RESPONSE_DAYS) -> tuple[DataFrame, float]:
+                      horizon_days: int = RESPONSE_DAYS) -> tuple[DataFrame, DataFrame]:
     """Fit on requests answered or not by ``split``; score and measure on those in ``[split, until)``.
 
     Requests of the last ``horizon_days`` before ``split`` are left out of the
@@ -215,17 +214,16 @@ def reminder_response(examples: DataFrame, split: dt.datetime, until: dt.datetim
 
     ``examples`` has the response features and ``label`` (1 when the
     recipient posted within the horizon). Returns per-request scores (with
-    ``held_out`` marking the evaluation period) and the held-out area under
-    the ROC curve.
+    ``held_out`` marking the evaluation period) and the predictions for that
+    period.
     """
-    # Fitting, evaluation and scoring each pass over the examples: store them once.
+    # Fitting and scoring each pass over the examples: store them once.
     examples = checkpoint(examples)
     train = examples.where(F.col("requested_at") < ntz(split - dt.timedelta(days=horizon_days)))
     test = examples.where((F.col("requested_at") >= ntz(split)) & (F.col("requested_at") < ntz(until)))
     model = logistic_pipeline(RESPONSE_FEATURES).fit(train)
-    auc = area_under_roc(model.transform(test))
     scored = model.transform(examples).select(
         "request_id", "recipient_id", "requested_at", probability_of_one().alias("response_probability"),
         (F.col("label") == 1).alias("reactivated"),
         ((F.col("requested_at") >= ntz(split)) & (F.col("requested_at") < ntz(until))).alias("held_out"))
-    return scored, auc
+    return scored, model.transform(test)

@@ -11,6 +11,7 @@ from lullwatch import settings
 from lullwatch.functions.columns import inactivity_months
 from lullwatch.operators import activity, models, reactivation, reminders
 from lullwatch.plans.reminders import statused_requests, templates_for_join
+from lullwatch.sources.sinks import checkpoint
 from lullwatch.sources.tables import load
 
 # Requests before this instant train the response model; later ones up to
@@ -37,7 +38,7 @@ def dormancy_risk_scores(spark: SparkSession, tables_dir: str, as_of=settings.AS
 def reminder_examples(spark: SparkSession, tables_dir: str,
                       horizon_days: int = settings.RESPONSE_DAYS) -> DataFrame:
     """Accepted requests with point-in-time features and whether the recipient posted again."""
-    queued = reminders.accepted(statused_requests(spark, tables_dir))
+    queued = checkpoint(reminders.accepted(statused_requests(spark, tables_dir)))
     localized = reminders.template_language(queued, templates_for_join(spark, tables_dir))
     notices = load(spark, tables_dir, "notices", ["profile_id", "notice_id", "created"])
     accounts = load(spark, tables_dir, "accounts", ["id", "created"])

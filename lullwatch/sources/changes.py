@@ -29,9 +29,13 @@ class ChangeLog:
         """Newest base and the batches after it, of those numbered below ``before``."""
         old = lambda found: {n: path for n, path in found.items() if before is None or n < before}
         bases, batches = old(self._stored("base")), old(self._stored("batch"))
-        last = max(bases, default=-1)
+        last = max(bases, default=float("-inf"))
         return [(n, path) for n, path in bases.items() if n == last] + [(n, path) for n, path in batches.items() if n > last]
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been stored yet."""
+        return not self._parts(None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of every key, as it was before the batch numbered ``before``."""
         parts = self._parts(before)

@@ -5,24 +5,25 @@ aggregation keeps each author's running maximum of ``created`` in Spark's
 checkpointed state store (one entry per author, however many notices),
 with no watermark: late rows are never discarded, and since a maximum only
 grows, a late row can only raise an author's latest activity. Each micro-
-batch's changed maxima are merged into a keyed table with an idempotent
-``greatest`` merge, so a micro-batch replayed after a failure changes
-nothing twice. Progress (files read, state) lives in the checkpoint folder,
-so a stopped job resumes where it left off.
+batch stores the maxima it changed, so its cost depends on the batch and not on
+the table. A micro-batch replayed after a failure stores the same again.
+Progress (files read, state) lives in the checkpoint folder, so a stopped job
+resumes where it left off.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch import settings
 from lullwatch.functions.columns import inactivity_cutoff, inactivity_months
 from lullwatch.operators import activity, inactivity
-from lullwatch.plans.incremental import LATEST_SCHEMA, REPORT_SCHEMA, larger
+from lullwatch.plans.incremental import LATEST_SCHEMA, REPORT_SCHEMA
 from lullwatch.sources import schemas
-from lullwatch.sources.keyed import KeyedTable
+from lullwatch.sources.changes import ChangeLog
 from lullwatch.sources.sinks import fresh_dir, is_folder
 from lullwatch.sources.tables import load
 
@@ -47,36 +48,26 @@ def running_latest(notices: DataFrame) -> DataFrame:
     return notices.groupBy("profile_id").agg(F.max("created").alias("latest_activity"))
 
 
-def start_latest_activity(notices: DataFrame, store: KeyedTable, checkpoint_dir: str,
+def start_latest_activity(notices: DataFrame, log: ChangeLog, checkpoint_dir: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``store`` (profile_id, latest_activity) current from a notice stream."""
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        store.merge(changed, lambda name: larger(F.col(f"old.{name}"), F.col(f"new.{name}")))
-
+    """Keep ``log`` (profile_id, latest_activity) current from a notice stream."""
     return (running_latest(notices).writeStream.outputMode("update")
-            .foreachBatch(publish)
+            .foreachBatch(lambda changed, batch: log.write(batch, changed))
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
-def start_inactive_set(notices: DataFrame, local_ids: DataFrame, store: KeyedTable,
+def start_inactive_set(notices: DataFrame, local_ids: DataFrame, log: ChangeLog,
                        cutoff: Column, checkpoint_dir: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``store`` (id, latest_activity) equal to the inactive local accounts.
-
-    ``store`` must start with every local account (latest NULL). An account
-    leaves it when its running maximum reaches the cutoff; accounts that
-    left never come back, as the maximum never falls.
-    """
-    def publish(changed: DataFrame, batch_id: int) -> None:
+    """Keep ``inactive`` current in ``log``, which has a row for every local account from the start."""
+    def write(changed: DataFrame, batch: int) -> None:
         local = changed.withColumnRenamed("profile_id", "id").join(local_ids, "id", "left_semi")
-        latest = larger(F.col("old.latest_activity"), F.col("new.latest_activity"))
-        store.merge(local, lambda name: latest,
-                    delete=F.col("old.id").isNull() | ~inactivity.is_inactive(cutoff, latest))
+        log.write(batch, local.withColumn("inactive", inactivity.is_inactive(cutoff)))
 
     return (running_latest(notices).writeStream.outputMode("update")
-            .foreachBatch(publish)
+            .foreachBatch(write)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
@@ -90,11 +81,10 @@ def latest_activity_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     resumes the stream instead of starting over.
     """
     work_dir = work_dir or fresh_dir(spark, "latest_activity_stream")
-    store = KeyedTable(spark, f"{work_dir}/table", "profile_id", LATEST_SCHEMA)
-    query = start_latest_activity(file_stream(spark, tables_dir, schemas.NOTICES, pattern),
-                                  store, f"{work_dir}/checkpoint")
-    query.awaitTermination()
-    return store.read()
+    log = ChangeLog(spark, f"{work_dir}/table", "profile_id", LATEST_SCHEMA)
+    start_latest_activity(file_stream(spark, tables_dir, schemas.NOTICES, pattern),
+                          log, f"{work_dir}/checkpoint").awaitTermination()
+    return log.read()
 
 
 def inactivity_report_stream(spark: SparkSession, tables_dir: str, as_of=settings.AS_OF,
@@ -104,11 +94,11 @@ def inactivity_report_stream(spark: SparkSession, tables_dir: str, as_of=setting
     work_dir = work_dir or fresh_dir(spark, "inactivity_report_stream")
     local = activity.local_profiles(load(spark, tables_dir, "profiles", ["id"]),
                                     load(spark, tables_dir, "accounts", ["id"]))
-    store = KeyedTable(spark, f"{work_dir}/table", "id", REPORT_SCHEMA)
-    if not store.exists():
-        store.create(local.select("id", F.lit(None).cast("timestamp_ntz").alias("latest_activity")))
+    log = ChangeLog(spark, f"{work_dir}/table", "id", T.StructType([*REPORT_SCHEMA, T.StructField("inactive", T.BooleanType())]))
+    if log.is_empty():
+        # Before any notice, all are inactive. The stream numbers its batches from 0.
+        log.write(-1, local.select("id", F.lit(None).cast("timestamp_ntz").alias("latest_activity"), F.lit(True).alias("inactive")))
     cutoff = inactivity_cutoff(inactivity_months(months), as_of)
-    query = start_inactive_set(file_stream(spark, tables_dir, schemas.NOTICES, pattern),
-                               local, store, cutoff, f"{work_dir}/checkpoint")
-    query.awaitTermination()
-    return store.read()
+    start_inactive_set(file_stream(spark, tables_dir, schemas.NOTICES, pattern),
+                       local, log, cutoff, f"{work_dir}/checkpoint").awaitTermination()
+    return log.read().where("inactive").drop("inactive")

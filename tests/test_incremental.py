@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lullwatch.operators import activity
 from lullwatch.plans import incremental, reminders
 from lullwatch.sources import schemas
+from lullwatch.sources.changes import ChangeLog
 from lullwatch.sources.keyed import KeyedTable
 from lullwatch.sources.tables import load
 from lullwatch.streaming import notices as notice_streams
@@ -69,7 +70,7 @@ def split_files(src, name, folder, parts, keep=None):
 
 def test_latest_activity_stream_resumes_after_a_stop(spark, sf001, scratch):
     landing = f"{scratch}/landing"
-    store = KeyedTable(spark, f"{scratch}/work/table", "profile_id", incremental.LATEST_SCHEMA)
+    store = ChangeLog(spark, f"{scratch}/work/table", "profile_id", incremental.LATEST_SCHEMA)
     checkpoint = f"{scratch}/work/checkpoint"
     # Two files arrive and the job catches up and stops; two more arrive and it restarts.
     split_files(sf001, "notices", landing, 4, keep={0, 1})

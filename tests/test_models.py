@@ -15,8 +15,8 @@ def test_dormancy_risk_is_better_than_chance(spark, sf001):
     accounts = load(spark, sf001, "accounts", ["id", "created"])
     local = activity.local_profiles(load(spark, sf001, "profiles", ["id"]), accounts).join(accounts, "id")
     notices = load(spark, sf001, "notices", ["profile_id", "notice_id", "created"])
-    scores, auc = models.dormancy_risk(local, notices, dt.date(2026, 10, 1), 3)
-    assert auc > 0.65
+    scores, held_out = models.dormancy_risk(local, notices, dt.date(2026, 10, 1), 3)
+    assert models.area_under_roc(held_out) > 0.65
     stats = scores.agg(F.min("risk"), F.max("risk"), F.count("*"), F.count_distinct("id")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3] > 0
 
@@ -31,6 +31,6 @@ def test_scored_accounts_are_the_active_ones(spark, sf001):
 
 def test_reminder_response_is_better_than_chance(spark, sf001):
     examples = jobs.reminder_examples(spark, sf001)
-    scores, auc = models.reminder_response(examples, jobs.RESPONSE_SPLIT, jobs.RESPONSE_UNTIL)
-    assert auc > 0.7
+    scores, held_out = models.reminder_response(examples, jobs.RESPONSE_SPLIT, jobs.RESPONSE_UNTIL)
+    assert models.area_under_roc(held_out) > 0.7
     assert scores.count() == examples.count() == scores.select("request_id").distinct().count()
