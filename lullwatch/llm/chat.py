@@ -8,7 +8,7 @@ marks stand out and every text can be read back exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -34,21 +34,15 @@ class Template:
             text = text.replace(mark, mark[0] + "\\" + mark[1:])
         return text
 
-    def segments(self, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[str, bool]]:
-        """Pieces of the formatted text, each with its loss flag."""
-        for role, text in turns:
-            yield self.start + self.escape(role) + self.after_role, False
-            yield self.escape(text), role in self.learned
-            yield self.end, False
+    def step(self, state: str | None, role: str, text: str) -> tuple[str | None, list[tuple[str, bool]]]:
+        """Read one turn: the state after it, and the pieces to write, each with its loss flag.
 
-    def valid(self, roles: Iterable[str]) -> bool:
-        """Whether the roles take turns as ``follows`` allows."""
-        state = ""
-        for role in roles:
-            if role not in self.follows.get(state, ()):
-                return False
-            state = role
-        return state != ""
+        The state is the role that spoke last, '' at the start, and None for good
+        once a role spoke out of turn.
+        """
+        after = role if state is not None and role in self.follows.get(state, ()) else None
+        return after, [(self.start + self.escape(role) + self.after_role, False),
+                       (self.escape(text), role in self.learned), (self.end, False)]
 
 
 def unescape(text: str) -> str:
@@ -75,14 +69,15 @@ def format_conversations(conversations: DataFrame, template: Template = Template
         for batch in batches:
             valid, texts, losses = [], [], []
             for turns in batch.column("turns").to_pylist():
-                turns = [(turn["role"], turn["text"]) for turn in turns]
-                at, parts, spans = 0, [], []
-                for part, learned in template.segments(turns):
-                    if learned:
-                        spans.append({"start": at, "end": at + len(part)})
-                    at += len(part)
-                    parts.append(part)
-                valid.append(template.valid(role for role, _ in turns))
+                state, at, parts, spans = "", 0, [], []
+                for turn in turns:
+                    state, written = template.step(state, turn["role"], turn["text"])
+                    for part, learned in written:
+                        if learned:
+                            spans.append({"start": at, "end": at + len(part)})
+                        at += len(part)
+                        parts.append(part)
+                valid.append(bool(state))
                 texts.append("".join(parts))
                 losses.append(spans)
             yield pa.RecordBatch.from_arrays(
@@ -97,7 +92,7 @@ def format_conversations(conversations: DataFrame, template: Template = Template
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """``(conv_id, turns, learned, chars)`` from formatted output.
+    """``(conv_id, valid, turns, learned, chars)`` from formatted output.
 
     ``learned`` is all text under the loss mask, ``chars`` the length of the formatted text.
     """
@@ -108,20 +103,23 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
                 turns.append([{"role": role, "text": said} for role, said in read_turns(text, template)])
                 learned.append("".join(unescape(text[span["start"]:span["end"]]) for span in loss))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"),
+                [batch.column("conv_id"), batch.column("valid"),
                  pa.array(turns, pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
                  pa.array(learned, pa.string()), pa.array(map(len, texts), pa.int64())],
-                ["conv_id", "turns", "learned", "chars"])
+                ["conv_id", "valid", "turns", "learned", "chars"])
 
-    return formatted.select("conv_id", "text", "loss") \
-        .mapInArrow(run, "conv_id long, turns array<struct<role:string,text:string>>, learned string, chars long")
+    return formatted.select("conv_id", "valid", "text", "loss") \
+        .mapInArrow(run, "conv_id long, valid boolean, turns array<struct<role:string,text:string>>, learned string, chars long")
 
 
 def digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:
-    """Sizes and checksums of all turns and of the learned text, read back from the formatted output."""
+    """Sizes and checksums of all turns and of the learned text, read back from the formatted output.
+
+    ``valid`` tells whether the roles took turns as the template allows.
+    """
     back = read_back(format_conversations(conversations, template), template)
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-        F.col("chars").alias("formatted_chars"))
+        F.col("chars").alias("formatted_chars"), "valid")

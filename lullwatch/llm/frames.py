@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.sources.sinks import checkpoint, fresh_dir
 
+SPAN = 10_000  # neighbouring keys whose values are summed up in one task
 BUCKETS = 1024  # hash buckets in which the rows of one group are numbered side by side
 
 
@@ -48,6 +49,20 @@ def number_within(rows: DataFrame, group: Sequence[str], key: Sequence[str],
         .drop("_hash", "_bucket", "_start", "_place")
 
 
+def total_before(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows with a smaller ``key``, a whole number that doesn't repeat.
+
+    Stretches of ``SPAN`` keys are summed up side by side. Only one sum for each passes through a single task.
+    """
+    dealt = rows.withColumn("_span", F.floor(F.col(key) / SPAN))
+    earlier = lambda window, order: window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("_span").agg(F.sum(value).alias("_sum")).select(
+        "_span", F.coalesce(F.sum("_sum").over(earlier(Window, "_span")), F.lit(0)).alias("_start"))
+    return dealt.join(starts, "_span") \
+        .withColumn(name, F.col("_start") + F.coalesce(F.sum(value).over(earlier(Window.partitionBy("_span"), key)), F.lit(0))) \
+        .drop("_span", "_start")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the links ``(a, b)``.
 

@@ -8,7 +8,9 @@ source is less than one block away from its share.
 
 Weights are whole numbers of slots in a cycle. The schedule of one cycle is
 worked out once and repeats, so each document's place follows from its number
-within its source by arithmetic.
+within its source by arithmetic. A source too small for that has windows of many
+slots; each of its blocks runs in the middle of its window, between two slots
+of the others.
 """
 
 from __future__ import annotations
@@ -23,22 +25,24 @@ from lullwatch.llm.frames import number_within, read_table
 from lullwatch.sources.sinks import checkpoint
 
 BLOCK_ROWS = 16  # documents in a block
-CYCLE = 2000  # slots in a cycle: weights are rounded to this precision
+CYCLE = 2000  # slots in a cycle, at least
+LEAST_SLOTS = 20  # sources with fewer slots in a cycle run between them, since rounding would change their weight
+FINE = 1024  # slots are numbered in steps of this, which leaves places between them
 EVENNESS = 0.7  # default weights are sizes to this power, which lifts small sources
 
 
-def slots_per_cycle(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots for each source, one at least, adding up to the cycle (longer for many sources)."""
-    cycle, total = max(cycle, 2 * len(weights)), sum(weights.values())
-    exact = {name: weight / total * cycle for name, weight in weights.items()}
-    slots = {name: max(1, int(share)) for name, share in exact.items()}
-    order = sorted(exact, key=lambda name: (slots[name] - exact[name], name))
-    spare = cycle - sum(slots.values())
-    for i in range(max(0, spare)):
-        slots[order[i % len(order)]] += 1
-    for _ in range(max(0, -spare)):  # taken back where it matters least
-        slots[max(slots, key=lambda name: (slots[name] - exact[name]) * (slots[name] > 1))] -= 1
-    return slots
+def slots_per_cycle(weights: Mapping[str, float], cycle: int = CYCLE) -> tuple[dict[str, int], dict[str, float]]:
+    """Whole slots of the larger sources, which add up to the cycle, and the fraction of slots that the others get on top.
+
+    The cycle is longer for many sources, so that some always have slots of their own.
+    """
+    cycle, total = max(cycle, 2 * LEAST_SLOTS * len(weights)), sum(weights.values())
+    large = {name: weight for name, weight in weights.items() if weight / total * cycle >= LEAST_SLOTS}
+    rate = cycle / sum(large.values())
+    slots = {name: int(weight * rate) for name, weight in large.items()}
+    for name in sorted(large, key=lambda name: (slots[name] - large[name] * rate, name))[:cycle - sum(slots.values())]:
+        slots[name] += 1
+    return slots, {name: weight * rate for name, weight in weights.items() if name not in large}
 
 
 def schedule(slots: Mapping[str, int]) -> dict[str, list[int]]:
@@ -64,37 +68,40 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
     Documents of a source are shuffled by a hash of ``doc_id``. Every document
     takes part. Without ``repeat`` each is used once, and a source that has run
     out leaves its slots to the others. With ``repeat``, short sources start
-    again (``epoch`` counts from 0) until the longest is used up, so the weights
-    hold to the end. Sources that ``weights`` doesn't name get the smallest
+    again (``epoch`` counts from 0) until every larger source is used up, so the
+    weights hold to the end. Sources that ``weights`` doesn't name get the smallest
     weight in it. A NULL source counts as ''. ``weights`` and the list of
     sources pass through Spark's driver; their number is that of the feeds.
     """
     rows = checkpoint(docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("source")))
     sizes = {row["source"]: row["count"] for row in rows.groupBy("source").count().collect()}
     spark = docs.sparkSession
-    schema = "source string, size long, share int, slots array<int>, blocks long"
+    schema = "source string, size long, share int, slots array<int>, rows long, rate double"
     if sizes:
         least = min(weights.values()) if weights else None
         chosen = {name: weights.get(name, least) if weights else size ** EVENNESS for name, size in sizes.items()}
-        slots = slots_per_cycle(chosen)
-        plan, cycle = schedule(slots), sum(slots.values())
-        end = max(-(-size // block_rows) / slots[name] for name, size in sizes.items())  # in cycles
-        table = [(name, size, slots[name], plan[name], max(-(-size // block_rows), round(end * slots[name])))
+        slots, between = slots_per_cycle(chosen)
+        plan, cycle, rates = schedule(slots), sum(slots.values()), slots | between
+        end = max(-(-sizes[name] // block_rows) / slots[name] for name in slots)  # in cycles
+        table = [(name, size, slots.get(name), plan.get(name), max(size, round(end * rates[name] * block_rows)), float(rates[name]))
                  for name, size in sizes.items()]
     else:
         table, cycle = [], 1
     feeds = spark.createDataFrame(table, schema)
     numbered = number_within(rows, ["source"], ["doc_id"], "number").join(feeds, "source")
-    epochs = F.ceil(F.col("blocks") * block_rows / F.col("size")) if repeat else F.lit(1)
+    epochs = F.ceil(F.col("rows") / F.col("size")) if repeat else F.lit(1)
     copies = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs.cast("int") - 1))) \
         .withColumn("number", F.col("number") + F.col("epoch") * F.col("size")) \
         .withColumn("block", F.floor(F.col("number") / block_rows))
     if repeat:
-        copies = copies.where((F.col("block") < F.col("blocks")) | (F.col("epoch") == 0))
+        copies = copies.where(F.col("number") < F.col("rows"))
     turn = F.floor(F.col("block") / F.col("share"))
+    slot = turn * cycle + F.get("slots", (F.col("block") - turn * F.col("share")).cast("int"))
+    middle = F.floor((F.col("block") + 0.5) / F.col("rate") * cycle)
     return copies.select(
         "doc_id", "source", "epoch",
-        (turn * cycle + F.get("slots", (F.col("block") - turn * F.col("share")).cast("int"))).alias("slot"),
+        F.when(F.col("share").isNotNull(), slot * FINE)
+        .otherwise(middle * FINE + 1 + F.pmod(F.xxhash64("source"), F.lit(FINE - 1))).alias("slot"),
         (F.col("number") % block_rows).cast("int").alias("place"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.llm.cutting_stock import cutting_stock
-from lullwatch.llm.frames import read_table
+from lullwatch.llm.frames import read_table, total_before
 from lullwatch.sources.sinks import checkpoint
 
 SEQUENCE = 1024  # tokens in a sequence
@@ -134,18 +134,15 @@ def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP)
     """Add ``sequence_id`` and ``offset`` to stored ``pieces`` with a ``length``, and drop their ``slot``.
 
     Sequences follow ``slot``, a number from 0. Pieces are cut by it into parts
-    of about ``PART_PIECES``, each packed by itself. Only the number of pieces
-    in ranges of slots, a few for each part, passes through Spark's driver.
+    of about ``PART_PIECES``, each packed by itself.
     """
     count, last = pieces.agg(F.count("*"), F.max("slot")).first()
     parts = max(count // PART_PIECES, min(LEAST_PARTS, count // LEAST_PIECES)) + 1
     width = (last or 0) // (RANGES * parts) + 1
     ranged = pieces.withColumn("_range", F.floor(F.col("slot") / width))
-    table, before = [], 0
-    for row in sorted(ranged.groupBy("_range").count().collect()):
-        table.append((row["_range"], before * parts // count))
-        before += row["count"]
-    spark, names = pieces.sparkSession, [name for name in pieces.columns if name != "slot"]
+    counts = total_before(ranged.groupBy("_range").count(), "_range", "count", "_before")
+    dealt = counts.select("_range", F.expr(f"_before * {parts} div {max(count, 1)}").alias("_part"))
+    names = [name for name in pieces.columns if name != "slot"]
 
     def run(part: pa.Table) -> pa.Table:
         part = part.sort_by([(name, "ascending") for name in ("slot", "doc_id", "start")])
@@ -159,13 +156,10 @@ def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP)
         return part.select([*names, "_part"]).append_column("_sequence", pa.array(home)).append_column("offset", pa.array(offset))
 
     schema = ", ".join(f"{name} long" for name in [*names, "_part", "_sequence", "offset"])
-    packed = checkpoint(ranged.join(spark.createDataFrame(table, "_range long, _part long"), "_range")
+    packed = checkpoint(ranged.join(dealt, "_range")
                         .select(*names, "slot", "_part").groupBy("_part").applyInArrow(run, schema))
-    starts, first = [], 0
-    for part, size in sorted(packed.groupBy("_part").agg(F.max("_sequence") + 1).collect()):
-        starts.append((part, first))
-        first += size
-    return packed.join(spark.createDataFrame(starts, "_part long, _first long"), "_part") \
+    starts = total_before(packed.groupBy("_part").agg((F.max("_sequence") + 1).alias("_size")), "_part", "_size", "_first")
+    return packed.join(starts, "_part") \
         .select(*names, (F.col("_first") + F.col("_sequence")).alias("sequence_id"), "offset")
 
 

@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.llm.frames import read_table
+from lullwatch.sources.sinks import checkpoint
 
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8  # words in a phrase that counts as repeated; a power of two
-SAMPLE_ROWS = 200  # documents on which the rules are timed
+SAMPLE_ROWS = 500  # documents on which the rules are timed, at most
+SAMPLE_SHARE = 0.01  # share of the documents that they are drawn from, so that they come from many places
 
 
 def _let(value: Column, body) -> Column:
@@ -126,13 +128,28 @@ def rules_on_text(text: Column) -> list[Rule]:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` on ``text`` by falling rejections per second, measured on at most ``rows`` documents."""
-    sample = docs.sparkSession.createDataFrame(docs.select("text").take(rows), "text string")
+    """``rules`` on ``text`` by falling rejections per second, measured on at most ``rows`` documents.
+
+    Each rule runs twice, as the first run also compiles it. What a rule that does
+    nothing takes is Spark's own time and doesn't count.
+    """
+    texts = docs.select("text")
+    sample = checkpoint(texts.sample(SAMPLE_SHARE, seed=1).limit(rows))
+    if sample.count() < rows / 10:  # a small table
+        sample = checkpoint(texts.limit(rows))
+
+    def measure(rejects: Column) -> tuple[float, float]:
+        """Share of the sample that is rejected, and the seconds it took."""
+        for _ in range(2):
+            began = time.monotonic()
+            share = sample.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("int"))).first()[0]
+        return share or 0.0, time.monotonic() - began
+
+    idle = measure(F.length("text") < 0)[1]
     worth = {}
     for rule in rules:
-        began = time.monotonic()
-        share = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("int"))).first()[0]
-        worth[rule.name] = (share or 0.0) / (time.monotonic() - began)
+        share, seconds = measure(rule.rejects)
+        worth[rule.name] = share / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -158,6 +175,8 @@ def judge(docs: DataFrame) -> DataFrame:
     """Every document with its counts, ``base_failed`` and the verdict ``kept``.
 
     The rules read the counts, but run in the order found best on the text.
+    ``rejected_by`` names the first rule that rejected the document in this order.
+    Columns of these names in ``docs`` are replaced. An empty table gives an empty result.
     """
     counted = with_text_counts(docs)
     base = base_rules(F.col("n_words"), F.col("n_repeat_words"))

@@ -100,13 +100,18 @@ def find_pieces(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, found = batch.column("doc_id").to_numpy(), batch.column("data"), []
-            sizes = np.array([len(text.as_buffer()) for text in texts], np.int64)
-            for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1):
-                text = np.frombuffer(b"".join(texts[int(i)].as_py() for i in some), np.uint8)
+            data = [memoryview(text.as_buffer()) for text in texts]
+            # Long texts are cut so that every string lies in one part. A piece may be cut too, as strings are judged one by one.
+            parts = np.array([(i, at, min(len(text), at + CHUNK + LENGTH - 1)) for i, text in enumerate(data)
+                              for at in range(0, max(len(text) - LENGTH + 1, 1), CHUNK)], np.int64).reshape(-1, 3)
+            sizes = parts[:, 2] - parts[:, 1]
+            for some in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1):
+                text = np.frombuffer(b"".join(data[i][at:end] for i, at, end in parts[some].tolist()), np.uint8)
                 ends = np.cumsum(sizes[some])
                 start, strings, anchor, content = pieces_of(text, np.repeat(ends, sizes[some]))
                 row = np.searchsorted(ends, start, "right")
-                found.append(np.stack([anchor, content, ids[some][row], start - (ends - sizes[some])[row], strings]))
+                doc, at, _ = parts[some][row].T
+                found.append(np.stack([anchor, content, ids[doc], start - (ends - sizes[some])[row] + at, strings]))
             rows = np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
             if rows.shape[1]:
                 rows = rows[:, np.lexsort(rows[3::-1])]
@@ -160,7 +165,7 @@ def deal_shards(varied: DataFrame) -> DataFrame:
     """Add ``shard`` to stored pieces; it is NULL for those of frequent anchors."""
     shards = varied.count() // SHARD_PIECES + 1
     frequent = varied.groupBy("anchor").count().where(F.col("count") >= FREQUENT).select("anchor", F.lit(True).alias("_frequent"))
-    return varied.join(F.broadcast(frequent), "anchor", "left") \
+    return varied.join(frequent, "anchor", "left") \
         .withColumn("shard", F.when(F.col("_frequent").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(shards)))).drop("_frequent")
 
 
@@ -224,6 +229,16 @@ def search_shards(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         .groupBy("shard").applyInArrow(search, "doc_id long, start long, strings long")
 
 
+def removed_spans(start: np.ndarray, strings: np.ndarray, size: int) -> np.ndarray:
+    """Where the bytes covered by runs of repeated strings begin and end, in a text of ``size`` bytes."""
+    order = np.argsort(start, kind="stable")
+    start, end = np.minimum(start[order], size), np.minimum((start + strings)[order] + LENGTH - 1, size)
+    end = np.maximum.accumulate(end)
+    new = np.r_[True, start[1:] > end[:-1]]
+    spans = np.stack([start[new], end[np.r_[new[1:], True]]])
+    return spans[:, spans[0] < spans[1]]
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, kept, kept_sha256, n_bytes, n_removed, n_spans)`` for every document.
 
@@ -236,15 +251,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, data, runs in zip(*(batch.column(name) for name in ("doc_id", "data", "runs"))):
-                data, edges = np.frombuffer(data.as_py(), np.uint8), np.zeros(len(data.as_buffer()) + 1, np.int64)
+                data, gone = memoryview(data.as_buffer()), np.empty((2, 0), np.int64)
                 if runs.is_valid:
-                    start, strings = (x.to_numpy() for x in runs.values.flatten())
-                    np.add.at(edges, np.minimum(start, len(data)), 1)
-                    np.add.at(edges, np.minimum(start + strings + LENGTH - 1, len(data)), -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                kept = data[~gone].tobytes()
-                rows.append((doc_id.as_py(), kept, hashlib.sha256(kept).hexdigest(), len(data), int(gone.sum()),
-                             int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0))
+                    gone = removed_spans(*(x.to_numpy() for x in runs.values.flatten()), len(data))
+                kept = b"".join(data[a:b] for a, b in zip([0, *gone[1].tolist()], [*gone[0].tolist(), len(data)]))
+                rows.append((doc_id.as_py(), kept, hashlib.sha256(kept).hexdigest(), len(data), len(data) - len(kept), gone.shape[1]))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
 
     names = ["doc_id", "kept", "kept_sha256", "n_bytes", "n_removed", "n_spans"]

@@ -3,15 +3,17 @@
 Word beginnings that mark toxic documents are learned from labels, with a
 weight each. Small transducers then read a clause word by word: one finds
 threats against somebody, others raise the weight of an insult aimed at
-somebody, and lower it where it is denied or only reported. They are composed
-into one machine. What the clauses of a document weigh together is turned
+somebody, before or after it, and lower it where it is denied or only reported.
+They are composed into one machine. What the clauses of a document weigh together is turned
 into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 from itertools import product
 
 import ahocorasick
@@ -28,16 +30,27 @@ MIN_DOCS = 4  # toxic documents that must hold it
 PURITY = 0.9  # share of toxic documents among those that hold it, each class weighted alike
 MAX_STEMS = 5000  # size of the lexicon
 THREAT_WEIGHT = 12.0
+WORD = r"[^\W\d_]+"
 AIMED = 5.0  # an insult aimed at somebody weighs so many times one without a target
+DENIED = REPORTED = 0.5  # a denied or reported insult weighs so much of a plain one
 
-# Words that give a clause its meaning, in English, German, French and Spanish.
+# Words that give a clause its meaning, in English, German, French and Spanish. A word may mean
+# something else in another language, such as "du", so each language has a list of its own.
 WORDS = {
-    "threat": "kill hurt destroy murder töten umbringen vernichten tuer détruire frapper matar destruir golpear",
-    "target": "you your he she they du dich dir ihr euch tu toi vous tú ti usted ustedes",
-    "denial": "not never isn aren nicht nie kein keine jamais nunca jamás",
-    "report": "said says wrote quoted called sagte schrieb nannte disait écrivait dijo escribió llamó",
+    "en": {"threat": "kill hurt destroy murder", "target": "you your he she they him them",
+           "denial": "no not never isn aren wasn ain without", "report": "said says wrote quoted called claimed"},
+    "de": {"threat": "töten umbringen vernichten schlagen", "target": "du dich dir ihr euch dein deine er sie",
+           "denial": "nicht nie kein keine keinen niemals", "report": "sagte sagt schrieb nannte behauptete"},
+    "fr": {"threat": "tuer détruire frapper", "target": "tu toi te vous il elle ils elles",
+           "denial": "pas jamais aucun aucune", "report": "disait dit écrivait appelait"},
+    "es": {"threat": "matar destruir golpear", "target": "tú ti te usted ustedes eres él ella ellos",
+           "denial": "no nunca jamás ningún ninguna", "report": "dijo dice escribió llamó"},
 }
-SYMBOLS = ("insult", "attack", "other", *WORDS)
+# Words so common in one language that a text with more of them than of the others' is in it.
+COMMON = {"en": "the and of to is are was an in that it for with", "de": "der die das und ist ein eine den von zu mit sind bist",
+          "fr": "le la les et est un une des du de que es êtes", "es": "el la los las y es un una de del que eres son"}
+KINDS = ("threat", "target", "denial", "report")
+SYMBOLS = ("insult", "attack", "aimed", "other", *KINDS)
 
 State = int
 Table = Mapping[tuple[State, str], tuple[State, str, float]]  # (state, read) -> (next, written, factor)
@@ -50,7 +63,14 @@ def threats(span: int = 3) -> Table:
     return table | {(state, "threat"): (span, "threat", 1.0) for state in range(span + 1)}
 
 
-def context(cue: str, factor: float, span: int | None = None, raised: tuple[str, ...] = ("insult", "attack")) -> Table:
+def late_targets(span: int = 2) -> Table:
+    """Writes ``aimed`` where a target follows an insult within ``span`` words."""
+    table = {(state, read): (max(state - 1, 0), read, 1.0) for state in range(span + 1) for read in SYMBOLS}
+    table |= {(state, "target"): (0, "aimed", AIMED) for state in range(1, span + 1)}
+    return table | {(state, "insult"): (span, "insult", 1.0) for state in range(span + 1)}
+
+
+def context(cue: str, factor: float, span: int | None = None, raised: tuple[str, ...] = ("insult", "attack", "aimed")) -> Table:
     """Multiplies what ``raised`` names by ``factor`` within ``span`` words after ``cue``, or to the clause's end."""
     last = span or 1
     table = {}
@@ -73,19 +93,29 @@ def compose(first: Table, second: Table) -> Table:
 
 def clause_machine() -> Table:
     machine = threats()
-    for part in (context("target", AIMED, span=3, raised=("insult",)), context("denial", 0.5, span=2), context("report", 0.5)):
+    for part in (late_targets(), context("target", AIMED, span=4, raised=("insult",)), context("denial", DENIED, span=4),
+                 context("report", REPORTED)):
         machine = compose(machine, part)
     return machine
 
 
+def languages(words: Iterable[str]) -> tuple[str, ...]:
+    """Languages that most of the ``words`` with a meaning or of the common ones belong to; several if they tie."""
+    found = Counter(words)
+    held = {name: sum(found[word] for word in KNOWN[name]) for name in WORDS}
+    return tuple(name for name in WORDS if held[name] == max(held.values()))
+
+
+KNOWN = {name: {*COMMON[name].split(), *" ".join(kinds.values()).split()} for name, kinds in WORDS.items()}
+
+
 class Scorer:
     """Weighs texts with a lexicon from word beginnings to weights."""
 
     def __init__(self, lexicon: Mapping[str, float]):
         self.lexicon, self.machine = lexicon, clause_machine()
-        self.kinds = {word: kind for kind, words in WORDS.items() for word in words.split()}
         self.finder = ahocorasick.Automaton()
-        for word in {*lexicon, *WORDS["threat"].split()}:
+        for word in {*lexicon, *(word for kinds in WORDS.values() for word in kinds["threat"].split())}:
             self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
@@ -93,23 +123,31 @@ class Scorer:
         """Whether a word of the text begins like an entry."""
         return any(end == size - 1 or not text[end - size].isalpha() for end, size in self.finder.iter(text))
 
-    def symbol(self, word: str) -> tuple[str, float]:
+    @staticmethod
+    @lru_cache
+    def kinds(spoken: tuple[str, ...]) -> dict[str, str]:
+        return {word: kind for name in reversed(spoken) for kind in KINDS for word in WORDS[name][kind].split()}
+
+    def symbol(self, word: str, kinds: Mapping[str, str]) -> tuple[str, float]:
         weight = max((self.lexicon.get(word[:n], 0.0) for n in STEM), default=0.0)
-        return ("insult", weight) if weight else (self.kinds.get(word, "other"), THREAT_WEIGHT)
+        return ("insult", weight) if weight else (kinds.get(word, "other"), THREAT_WEIGHT)
 
     def weigh(self, text: str) -> float:
         """Total weight of all clauses; each counts as the strongest insult or threat in it."""
         text, total = text.lower(), 0.0
         if not len(self.finder) or not self.starts_word(text):
             return total
+        kinds = self.kinds(languages(re.findall(WORD, text)))
         for clause in re.split(r"[.!?;\n]+", text):
             if self.starts_word(clause):
-                state, strongest = 0, 0.0
-                for word in re.findall(r"[^\W\d_]+", clause):
-                    read, weight = self.symbol(word)
+                state, strongest, insult = 0, 0.0, 0.0
+                for word in re.findall(WORD, clause):
+                    read, weight = self.symbol(word, kinds)
                     state, written, factor = self.machine[state, read]
-                    if written in ("insult", "attack"):
-                        strongest = max(strongest, factor * weight)
+                    if written == "insult":
+                        insult = weight
+                    if written in ("insult", "attack", "aimed"):
+                        strongest = max(strongest, factor * (insult if written == "aimed" else weight))
                 total += strongest
         return total
 
@@ -174,7 +212,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, learn_docs: int = LEARN
     ``labelled`` holds ``(doc_id, toxic)`` with 0 or 1 and names the documents
     to learn from; at most ``learn_docs`` are used, drawn by a hash. Rows with
     NULL labels are ignored. NULL and empty texts get the score of a text
-    without any insult. Without labels every score is 0.5.
+    without any insult. Without labels every score is 0.5. Rows that repeat a
+    ``doc_id`` are all scored, and take its label.
     """
     drawn = labelled.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learn_docs)

@@ -65,7 +65,18 @@ def test_no_shard_takes_a_frequent_anchor(spark, monkeypatch):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefgh ", k=80))
     docs = spark.createDataFrame([(i, (word() + PASSAGE[:54] + word()).encode()) for i in range(1000)], "doc_id long, data binary")
-    varied = repeats.compare_pieces(repeats.find_pieces(docs)).where("NOT known").localCheckpoint()
+    varied = repeats.compare_pieces(repeats.find_pieces(docs)).where("NOT known").checkpoint()
     assert varied.groupBy("anchor").count().agg({"count": "max"}).first()[0] > 150
     shards = repeats.deal_shards(varied).where("shard IS NOT NULL").groupBy("shard").count().collect()
     assert all(row["count"] < 150 for row in shards)
+
+
+def test_long_texts_are_read_in_parts(spark):
+    # Invented noise: passages of a long text recur, also around the places where it is cut.
+    draw = random.Random(4)
+    long, size = "".join(draw.choices("abcdefgh ", k=3_300_000)), repeats.CHUNK
+    copied = [(size - 700, 1500), (2 * size - 99, 100), (2 * size, 100), (3 * size - 60, 99), (5, 300)]
+    docs = [long, *(long[at:at + n] + "-" for at, n in copied), "#" + long[size // 2:size * 3]]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {row["doc_id"]: (row["n_removed"], row["n_spans"]) for row in repeats.without_repeats(table).collect()}
+    assert found == {0: (0, 0), 1: (1500, 1), 2: (100, 1), 3: (100, 1), 4: (0, 0), 5: (300, 1), 6: (size * 3 - size // 2, 1)}

@@ -15,6 +15,19 @@ def test_context_changes_the_weight():
     assert scorer.weigh("") == scorer.weigh("nothing wrong") == 0
 
 
+def test_clauses_in_four_languages():
+    # Insults made up for the test, each aimed at somebody, aimed at nobody, denied, and reported.
+    scorer = toxicity.Scorer({"idio": 2.0})
+    for aimed, nobody, denied, reported in [
+            ("you are an idiot", "that was an idiot", "you are no idiot", "he said you are an idiot"),
+            ("what an idiot you are", "what an idiot", "you are not a complete idiot", "she wrote that you are an idiot"),
+            ("du bist ein Idiot", "das war ein Idiot", "du bist kein Idiot", "die Frau sagte, du bist ein Idiot"),
+            ("tu es un idiot", "voilà le prix du pain de l'idiot", "tu n'es pas un idiot", "le voisin disait que tu es un idiot"),
+            ("eres un idiota", "es un libro de la idiota", "no eres un idiota", "el vecino dijo que eres un idiota")]:
+        assert scorer.weigh(aimed) == 10 and scorer.weigh(nobody) == 2, aimed
+        assert scorer.weigh(denied) <= 5 and scorer.weigh(reported) == 5, denied
+
+
 def test_harmless_words_and_elisions(spark):
     # Invented texts with insults, made up for the test.
     rows = [(1, f"a pathetic idiot number {i}") for i in range(8)] + [(0, f"a friendly text number {i}") for i in range(40)]
