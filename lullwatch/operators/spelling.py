@@ -44,7 +44,8 @@ def suggest_targets(requests: DataFrame, accounts: DataFrame, max_edits: int = M
             .select(name, F.explode(remainders(F.col(name), max_edits)).alias("rest")).withColumn("rest", F.xxhash64("rest"))
 
     distance = F.levenshtein(F.col("folded"), F.col("name"), max_edits)
-    near = hashed(missed, "folded").join(hashed(known, "name"), "rest").select("folded", "name").distinct() \
+    # Remainders are many times larger than the names, which Spark can't foresee, so it isn't left to broadcast them.
+    near = hashed(missed, "folded").join(hashed(known, "name").hint("merge"), "rest").select("folded", "name").distinct() \
         .withColumn("distance", distance).where("distance > 0") \
         .withColumn("place", F.rank().over(Window.partitionBy("folded").orderBy("distance"))).where("place = 1")
     return missed.join(near.join(known.withColumnRenamed("folded", "name"), "name"), "folded").select(
