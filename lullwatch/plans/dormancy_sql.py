@@ -19,6 +19,22 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY a) AS spell, a AS quiet_s
 FROM silences
 """
 
+SILENT_ACCOUNTS_SQL = """
+WITH spells AS (
+  SELECT date_trunc('second', quiet_since) AS a, date_trunc('second', returned_at) AS b
+  FROM (""" + DORMANCY_SPELLS_SQL + """)
+), moments AS (
+  SELECT a AS since FROM spells UNION SELECT b FROM spells WHERE b IS NOT NULL
+), counted AS (
+  SELECT since, (SELECT count(*) FROM spells WHERE a <= since AND (b IS NULL OR b > since)) AS silent_accounts
+  FROM moments
+), compared AS (
+  SELECT since, silent_accounts - lag(silent_accounts, 1, 0) OVER (ORDER BY since) AS change, silent_accounts
+  FROM counted
+)
+SELECT * FROM compared WHERE change <> 0
+"""
+
 REMINDER_EFFECT_SQL = """
 WITH weeks AS (
   SELECT CAST(t AS TIMESTAMP) AS t
@@ -69,6 +85,7 @@ FROM (""" + INACTIVE_REMINDER_CAMPAIGN_SQL + """) m
 
 SQL = {
     "dormancy_spells": DORMANCY_SPELLS_SQL,
+    "accounts_silent_at_any_moment": SILENT_ACCOUNTS_SQL,
     "reminder_effect": REMINDER_EFFECT_SQL,
     "purge_unresponsive_accounts": PURGE_UNRESPONSIVE_ACCOUNTS_SQL,
     "report_pages_written": REPORT_PAGES_WRITTEN_SQL,

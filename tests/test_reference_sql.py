@@ -59,6 +59,7 @@ JOBS = {
     "request_status_stream": request_streams.request_status_stream,
     "nightly_dormancy_run": nightly.nightly_dormancy_run,
     "dormancy_spells": dormancy.dormancy_spells,
+    "accounts_silent_at_any_moment": dormancy.silent_accounts,
     "reminder_effect": dormancy.reminder_effect,
     "purge_unresponsive_accounts": dormancy.purge_unresponsive_accounts,
     "report_pages_written": report.report_pages_written,
