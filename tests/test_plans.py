@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lullwatch.operators import ranking
-from lullwatch.plans import estimates, reminders, report
+from lullwatch.plans import dormancy, estimates, reminders, report
 
 
 def plan(df) -> str:
@@ -41,3 +41,8 @@ def test_position_numbering_has_no_global_window(spark, sf001):
 def test_templates_are_broadcast(spark, sf001):
     text = plan(reminders.compose_outbox(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_reminder_effect_joins_accounts_before_they_get_a_row_per_week(spark, sf001):
+    text = dormancy.reminder_effect(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Generate") < text.index("Join")

@@ -1,9 +1,10 @@
-"""The forward lookup for "posted again within the horizon", at its boundaries."""
+"""Who posted again: the forward lookup at its boundaries, and returns with and without a reminder."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from lullwatch.operators import silence
 from lullwatch.operators.reactivation import first_post_after
 
 T = dt.datetime(2026, 3, 10, 10, 30, 0)
@@ -34,3 +35,22 @@ def test_boundaries(spark):
     assert run(spark, cases) == [
         T + 15 * m, None, T + 150 * m, T + dt.timedelta(days=30), None,
         T + dt.timedelta(days=1, hours=23), None, T + dt.timedelta(hours=14)]
+
+
+def test_reminder_effect_with_repeated_and_missing_values(spark):
+    # Made-up accounts, one of them twice and two with the same nickname.
+    day = dt.datetime.fromisoformat
+    signed_up = day("2020-01-01")
+    accounts = spark.createDataFrame(
+        [(1, "a", signed_up), (1, "a", signed_up), (2, None, signed_up), (3, "a", signed_up), (4, "d", None), (5, "e", day("2025-01-10"))],
+        "id long, nickname string, created timestamp_ntz")
+    notices = spark.createDataFrame([(1, None), (2, day("2025-01-15")), (3, day("2024-10-06")), (None, day("2025-01-15"))],
+                                    "profile_id long, created timestamp_ntz")
+    requests = spark.createDataFrame(
+        [(9, "a", day("2025-01-07")), (9, "a", day("2025-01-08")), (9, "a", None), (9, "e", None), (9, None, day("2025-01-14")),
+         (None, "e", day("2025-01-14")), (1, "a", day("2025-01-14")), (8, "e", day("2025-01-14"))],
+        "sender_id long, target_nickname string, requested_at timestamp_ntz")
+    senders = spark.createDataFrame([(1, "a"), (9, "s")], "id long, nickname string")
+    weeks = dt.date(2025, 1, 6), dt.date(2025, 1, 13)
+    found = silence.reminder_effect(accounts, notices, requests, senders, *weeks, months=3, horizon_days=30).collect()
+    assert sorted(map(tuple, found)) == [(weeks[0], False, 1, 1, 1.0), (weeks[0], True, 2, 0, 0.0), (weeks[1], False, 5, 0, 0.0)]
