hard negatives: one search per block of anchors, without checking pairs one by one

Symptom: mining hard negatives (op12_hard_negatives) spent most of its CPU time in Python, on repeated searches of the same rows.
Evidence: on 0.02 GB, Python took 548 of 872 task seconds a GB. Most blocks were searched three to five times while thresholds were lowered, and where vectors are evenly spread, many pairs passed the first bound and had their scores worked out singly.
Fix: the first threshold is the score that enough rows of a sample reach, so that one search fills all windows. Rows that may still reach a threshold get the rest of their scores by one matrix product. All results stay exact.
Effect: at 0.6 GB of input CPU 212 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3773 -> 1074 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 187 -> 35 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 0.6 GB of input CPU 186 -> 182 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,9 +5,10 @@ negatives that score a little below the positive are wanted, best first.
 
 Rows are searched in blocks through an inverted index that depends on a score
 threshold. A row is listed under its strongest dimensions only, as long as the
-rest of it can't reach the threshold by itself. Partial scores are added up along
-the lists, and a pair is dropped once even the largest possible rest is too
-little. The threshold starts high and is lowered until every window is full.
+rest of it can't reach the threshold by itself. Scores are first worked out over
+the dimensions listed, and a row is dropped if even the largest possible rest is
+too little for every query. The threshold is a score that enough rows of a sample
+reach; if too few fit, it starts high and is lowered until every window is full.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ POSITIVES = 5
 NEGATIVES = 5
 WINDOW = (80, 100)  # a negative's score in per cent of the positive's, from and to
 BLOCK_ROWS, BLOCK_ANCHORS = 4096, 2048  # rows and anchors that one task compares
-STEP_ANCHORS, PAIRS = 256, 50_000  # anchors, and pairs to verify, handled at a time
-STRIDE = 8  # dimensions added up at a time
+STEP_ANCHORS = 256  # anchors handled at a time
+STRIDE = 8  # dimensions listed together
 SLACK = 1e-9  # for rounding in the bounds; scores themselves are exact
-HIGH, LOWER = 0.9, 0.7  # first threshold, and what a threshold is lowered by
+SAMPLE = 8  # every how many rows one is scored to choose the first threshold
+HIGH, LOWER = 0.9, 0.7  # first threshold if too few of them fit, and what a threshold is lowered by
 
 
 class ThresholdIndex:
@@ -50,23 +52,22 @@ class ThresholdIndex:
             scores = queries @ self.vectors.T
             query, row = np.nonzero(scores >= least[:, None])
             return query, row, scores[query, row]
-        asked = queries / least[:, None]  # now every threshold is 1
-        rest = self._tails(asked)
-        listed = (self.tails * rest.max(axis=0) >= 1 - SLACK).sum(axis=1)  # strides under which a row is listed
-        by_length = np.argsort(-listed, kind="stable")
-        partial = np.zeros((len(queries), len(self.vectors)))
-        for stride in range(listed.max(initial=0)):
-            held = by_length[:np.count_nonzero(listed > stride)]
-            dims = slice(stride * STRIDE, (stride + 1) * STRIDE)
-            partial[:, :len(held)] += asked[:, dims] @ self.vectors[held, dims].T
-        length = listed[by_length]
-        possible = partial + rest[:, length] * self.tails[by_length, length]
-        query, place = np.nonzero((possible >= 1 - SLACK) & (length > 0))
-        row = by_length[place]
-        scores = np.concatenate([np.einsum("ij,ij->i", queries[query[at:at + PAIRS]], self.vectors[row[at:at + PAIRS]])
-                                 for at in range(0, len(row) + 1, PAIRS)])
-        good = scores >= least[query]
-        return query[good], row[good], scores[good]
+        rest = self._tails(queries)
+        # Strides under which a row is listed: what is left of it there could still reach some query's threshold.
+        listed = (self.tails * (rest / least[:, None]).max(axis=0) >= 1 - SLACK).sum(axis=1)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for strides in np.unique(listed[listed > 0]):
+            rows, dims = np.flatnonzero(listed == strides), strides * STRIDE
+            scores = queries[:, :dims] @ self.vectors[rows, :dims].T
+            possible = scores + np.outer(rest[:, strides], self.tails[rows, strides]) >= least[:, None] * (1 - SLACK)
+            some = possible.any(axis=0)
+            rows, scores = rows[some], scores[:, some]
+            scores += queries[:, dims:] @ self.vectors[rows, dims:].T
+            query, place = np.nonzero(scores >= least[:, None])
+            found.append((query, rows[place], scores[query, place]))
+        query, row, score = map(np.concatenate, zip(*found))
+        order = np.argsort(query, kind="stable")
+        return query[order], row[order], score[order]
 
 
 def fill_windows(index: ThresholdIndex, ids: np.ndarray, labels: np.ndarray, anchors: list[dict],
@@ -77,8 +78,17 @@ def fill_windows(index: ThresholdIndex, ids: np.ndarray, labels: np.ndarray, anc
     """
     vectors, found = np.array([anchor["vector"] for anchor in anchors]), []
     lowest = np.array([min(low for low, _ in anchor["windows"]) for anchor in anchors])
+    first_high = np.array([min(high for _, high in anchor["windows"]) for anchor in anchors])
+    last_high = np.array([max(high for _, high in anchor["windows"]) for anchor in anchors])
     most = np.sqrt((vectors ** 2).sum(axis=1)) * index.tails[:, 0].max()  # no score is higher
-    least = np.maximum(lowest, HIGH * np.minimum(most, [max(high for _, high in anchor["windows"]) for anchor in anchors]))
+    # The k-th best score among some of the rows is a threshold that k rows reach for sure.
+    some = slice(None, None, SAMPLE)
+    fits = ((labels[some] == np.array([[anchor["label"]] for anchor in anchors])) == same_label) \
+        & (ids[some] != np.array([[anchor["id"]] for anchor in anchors]))
+    scores = vectors[:, index.order] @ index.vectors[some].T
+    scores = np.sort(np.where(fits & (scores <= first_high[:, None]), scores, -np.inf), axis=1)
+    reached = scores[:, -k] if scores.shape[1] >= k else np.full(len(anchors), -np.inf)
+    least = np.maximum(lowest, np.where(reached > 0, reached, HIGH * np.minimum(most, last_high)))
     left = np.arange(len(anchors))
     while len(left):
         query, row, score = index.at_least(vectors[left], least[left])

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from lullwatch.llm.hard_negatives import ThresholdIndex, mine
+from lullwatch.llm.hard_negatives import ThresholdIndex, fill_windows, mine
 
 SCHEMA = "id long, label int, vector array<double>, rank int"
 
@@ -47,3 +47,28 @@ def test_index_finds_all_pairs_and_lists_rows_under_few_dimensions():
     scores = queries @ vectors.T
     assert {*zip(query.tolist(), row.tolist())} == {*zip(*(x.tolist() for x in np.nonzero(scores >= 20_000)))}
     assert (scores[query, row] == score).all()
+
+
+def test_one_search_fills_all_windows(monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = np.floor(draw.normal(size=(800, 16)) * 100)
+    ids, labels = np.arange(800) // 2, draw.integers(0, 3, 800)  # every id comes twice
+    labels[[10, 400, 790]] = 3
+    index, searched, at_least = ThresholdIndex(vectors), [], ThresholdIndex.at_least
+    monkeypatch.setattr(ThresholdIndex, "at_least", lambda self, queries, least: searched.append(len(queries)) or at_least(self, queries, least))
+
+    def check(rows, windows, same_label):
+        anchors = [{"id": int(ids[i]), "label": int(labels[i]), "vector": vectors[i].tolist(), "windows": windows} for i in rows]
+        expected = []
+        for anchor in anchors:
+            scores = vectors @ anchor["vector"]
+            fits = [i for i in np.lexsort((np.arange(800), -scores)) if (labels[i] == anchor["label"]) == same_label and ids[i] != anchor["id"]]
+            expected += [(anchor["id"], high, ids[i], scores[i]) for low, high in windows
+                         for i in [i for i in fits if scores[i] <= high][:5] if scores[i] >= low]
+        assert sorted(fill_windows(index, ids, labels, anchors, same_label, 5)) == sorted(expected) != []
+
+    common = np.flatnonzero(labels < 3)[::40]
+    check(common, [(float("-inf"), float("inf"))], True)
+    check(common, [(20_000.0, 30_000.0), (30_000.0, 50_000.0)], False)
+    assert searched == [len(common)] * 2
+    check([10], [(float("-inf"), float("inf"))], True)  # only two other rows fit
