@@ -15,6 +15,7 @@ from lullwatch.sources.sinks import checkpoint
 
 MAX_EDITS = 2  # characters to insert, delete or replace
 BEGINNING = 32  # characters that remainders are made from; the whole text is compared in the end
+HASHES = 1 << 40  # different hashes of remainders, five bytes each when shuffled; texts with equal ones are compared anyway
 
 
 def remainders(text: Column, deletions: int = MAX_EDITS) -> Column:
@@ -41,7 +42,8 @@ def suggest_targets(requests: DataFrame, accounts: DataFrame, max_edits: int = M
 
     def hashed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.col("folded").alias(name)).distinct() \
-            .select(name, F.explode(remainders(F.col(name), max_edits)).alias("rest")).withColumn("rest", F.xxhash64("rest"))
+            .select(name, F.explode(remainders(F.col(name), max_edits)).alias("rest")) \
+            .withColumn("rest", F.pmod(F.xxhash64("rest"), F.lit(HASHES)))
 
     distance = F.levenshtein(F.col("folded"), F.col("name"), max_edits)
     # Remainders are many times larger than the names, which Spark can't foresee, so it isn't left to broadcast them.

@@ -45,6 +45,17 @@ def test_suggestions_equal_all_distances(spark):
     assert len(found) == len(expected) > 50 and set(map(tuple, found)) == expected
 
 
+def test_suggestions_hold_for_equal_hashes_repeated_rows_and_missing_ids(spark, monkeypatch):
+    # Made-up accounts; with a single hash, every nickname is compared with every target.
+    monkeypatch.setattr(spelling, "HASHES", 1)
+    accounts = [(1, "anna"), (2, "Anna"), (2, "annas"), (None, "anka"), (3, "zoe"), (3, "zoe"), (4, None)]
+    requests = [(1, "anma"), (1, "anma"), (2, "anma"), (3, "zoo"), (4, "unknown"), (5, None)]
+    found = spelling.suggest_targets(spark.createDataFrame(requests, "request_id long, target_nickname string"),
+                                     spark.createDataFrame(accounts, "id long, nickname string")).collect()
+    assert Counter(map(tuple, found)) == {("anma", 1, "anna", 1, 2): 1, ("anma", 2, "Anna", 1, 2): 1,
+                                          ("anma", None, "anka", 1, 2): 1, ("zoo", 3, "zoe", 1, 1): 2}
+
+
 def test_scores_solve_the_equation(spark):
     draw = np.random.default_rng(3)
     links = {(int(a), int(b)) for a, b in draw.integers(0, 40, (150, 2)) ** 2 // 30 if a != b} | {(100, 1), (101, 1), (1, 100)}
